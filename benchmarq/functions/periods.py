@@ -23,7 +23,7 @@ def parse_period(c, formats=PERIOD_FORMATS) -> Column:
     because Spark parses strictly.
     """
     s = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-    return F.coalesce(*[F.try_to_date(s, F.lit(fmt)) for fmt in formats])
+    return F.coalesce(*[F.try_to_date(s, fmt) for fmt in formats])
 
 
 def month_start(c) -> Column:
