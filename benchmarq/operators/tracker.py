@@ -86,6 +86,16 @@ def plan_end_dates(plans: DataFrame, series_keys) -> DataFrame:
     return plans.withColumn("plan_end", F.max("period").over(Window.partitionBy(*series_keys)))
 
 
+def plan_end_dates_by_family(plans: DataFrame) -> DataFrame:
+    """Milestones of every family with their plan end: OPS series are keyed by
+    party, standard and measure; MPS and API series by party and standard, so an
+    earlier plan in the same series ends with the last one."""
+    ops_measure = F.when(F.col("standard").startswith("OPS"), F.col("measure"))
+    return plans.withColumn(
+        "plan_end", F.max("period").over(Window.partitionBy("party_id", "standard", ops_measure))
+    )
+
+
 def clean_reviews(raw: DataFrame, review_keys, standards=None) -> DataFrame:
     """Analyst reviews: month parsed, ids trimmed, action trimmed and lower case
     (blank becomes NULL); one row per key keeping the greatest
