@@ -299,3 +299,123 @@ def market_report_datasets(spark: SparkSession, data_dir: str, as_of=None, out:
         df.write.mode("overwrite").parquet(f"{folder}/{name}")
         counts.append((name, spark.read.parquet(f"{folder}/{name}").count()))
     return spark.createDataFrame(counts, "output string, rows bigint")
+
+
+# --- reference SQL --------------------------------------------------------------
+
+AS_OF_SQL = "(SELECT date_trunc('month', max(period))::DATE FROM mps_facts)"
+
+
+def report_status_sql(families) -> str:
+    """Stacked status tables with every report column."""
+    from benchmarq.jobs.tracking import performance_status_sql
+
+    return " UNION ALL BY NAME ".join(
+        f"SELECT '{fam}' AS family, * FROM ({performance_status_sql(fam, REPORT_STATUS_COLUMNS, AS_OF_SQL)})"
+        for fam in families)
+
+
+_TWO = report_status_sql(("MPS", "OPS"))
+_MPS = report_status_sql(("MPS",))
+
+RECTIFICATION_SUMMARY_SQL = f"""
+WITH n AS (SELECT *, coalesce(active_iprp, false) OR coalesce(active_prp, false) AS on_plan
+           FROM ({_TWO}) WHERE period = {AS_OF_SQL})
+SELECT family, count_if(coalesce(active_iprp, false))::BIGINT AS active_iprp,
+       count_if(coalesce(active_prp, false))::BIGINT AS active_prp,
+       count(DISTINCT CASE WHEN on_plan THEN party_id END)::BIGINT AS parties,
+       count(DISTINCT CASE WHEN on_plan THEN CASE WHEN family = 'OPS' THEN concat_ws(chr(0), standard, measure)
+                                                  ELSE standard END END)::BIGINT AS standards
+FROM n GROUP BY family
+"""
+
+RECTIFICATION_STATUS_COUNTS_SQL = f"""
+WITH n AS (SELECT * FROM ({_TWO}) WHERE period = {AS_OF_SQL} AND plan_status IS NOT NULL),
+c AS (SELECT family, standard, plan_status, count(*) AS n FROM n GROUP BY ALL),
+g AS (SELECT DISTINCT family, standard FROM n),
+s AS (SELECT unnest(['IPRP: Above plan', 'IPRP: On-track', 'IPRP: Below plan',
+                     'PRP: Above plan', 'PRP: On-track', 'PRP: Below plan']) AS plan_status)
+SELECT g.family, g.standard, s.plan_status, coalesce(c.n, 0)::BIGINT AS count
+FROM g CROSS JOIN s LEFT JOIN c USING (family, standard, plan_status)
+UNION ALL
+SELECT family, standard, 'Total', sum(n)::BIGINT FROM c GROUP BY family, standard
+"""
+
+RECTIFICATION_MATRIX_SQL = f"""
+SELECT family, party_id, standard, max(plan_status) AS status
+FROM ({_TWO}) WHERE period = {AS_OF_SQL} AND plan_status IS NOT NULL GROUP BY ALL
+"""
+
+WATCH_LIST_SQL = f"""
+WITH s AS (SELECT family, party_id, standard, max(action) AS action FROM ({_TWO})
+           WHERE period = {AS_OF_SQL} AND lower(trim(action)) IN ('watch', 'watch: performance') GROUP BY ALL)
+SELECT *, count(*) OVER (PARTITION BY family) AS n_on_watch FROM s
+"""
+
+PLANS_NEEDING_ATTENTION_SQL = f"""
+WITH s AS ({_TWO}),
+q AS (SELECT DISTINCT family, party_id, standard, measure FROM s
+      WHERE period = {AS_OF_SQL} AND (coalesce(ends_with(plan_status, 'Below plan'), false)
+                                      OR coalesce(under_review, false)))
+SELECT s.family, s.period, s.party_id, s.standard, s.measure, s.performance, s.planned_perf, s.plan_status, s.action
+FROM s SEMI JOIN q ON q.family = s.family AND q.party_id = s.party_id AND q.standard = s.standard
+                    AND q.measure IS NOT DISTINCT FROM s.measure
+"""
+
+ACTION_OUTCOME_COUNTS_SQL = f"""
+WITH n AS (SELECT * FROM ({_MPS}) WHERE period = {AS_OF_SQL}),
+t AS (
+  SELECT 'flag_3m' AS trigger, party_id, standard, action, on_watch FROM n WHERE coalesce(flag_3m, false)
+  UNION ALL SELECT 'flag_6m', party_id, standard, action, on_watch FROM n WHERE coalesce(flag_6m, false)
+  UNION ALL SELECT 'milestone_miss', party_id, standard, action, on_watch FROM n
+            WHERE coalesce(relative_delta < -0.05, false)
+  UNION ALL SELECT 'plan_end', party_id, standard, action, on_watch FROM n
+            WHERE coalesce(iprp_end, false) OR coalesce(prp_end, false)
+), c AS (SELECT trigger, action, on_watch, count(*)::BIGINT AS rows FROM t GROUP BY ALL),
+d AS (SELECT trigger, count(DISTINCT party_id)::BIGINT AS parties, count(DISTINCT standard)::BIGINT AS standards
+      FROM t GROUP BY trigger)
+SELECT c.trigger, c.action, c.on_watch, c.rows, d.parties, d.standards FROM c JOIN d USING (trigger)
+"""
+
+PLAN_GAP_TREND_SQL = f"""
+SELECT period, avg(performance - planned_perf) AS mean_gap_plan, avg(performance - market_mean) AS mean_gap_market,
+       count(*)::BIGINT AS plans
+FROM ({_MPS}) WHERE period <= {AS_OF_SQL} AND planned_perf IS NOT NULL GROUP BY period
+"""
+
+PLAN_TRACKING_SQL = f"""
+WITH s AS ({_MPS}),
+q AS (SELECT DISTINCT family, party_id, standard, measure FROM s
+      WHERE period = {AS_OF_SQL} AND coalesce(rectification, false))
+SELECT s.family, s.party_id, s.standard, s.measure, s.period, s.performance, s.planned_perf, s.relative_delta,
+       s.plan_status
+FROM s SEMI JOIN q ON q.family = s.family AND q.party_id = s.party_id AND q.standard = s.standard
+                    AND q.measure IS NOT DISTINCT FROM s.measure
+WHERE s.performance IS NOT NULL AND s.planned_perf IS NOT NULL AND s.relative_delta IS NOT NULL
+  AND s.plan_status IS NOT NULL
+"""
+
+ACTION_POINTS_SQL = f"""
+SELECT party_id, standard, measure, period, action, performance FROM ({_MPS})
+WHERE period >= DATE '2018-04-01' AND period <= {AS_OF_SQL} AND coalesce(trim(action) <> '', false)
+"""
+
+SERIES_CATALOG_SQL = f"""
+WITH s AS ({_TWO}),
+p AS (
+  SELECT family, party_id, standard, measure, max(period) AS latest_period,
+         arg_max(CASE WHEN family = 'OPS' THEN active_iprp ELSE rectification END, period) AS on_plan_latest,
+         bool_or(coalesce(active_iprp, false)) AS ever_iprp
+  FROM s GROUP BY ALL
+)
+SELECT family, party_id, standard, measure, latest_period, on_plan_latest,
+       CASE WHEN family = 'OPS' THEN bool_or(coalesce(on_plan_latest, false))
+            OVER (PARTITION BY family, party_id, standard) END AS on_plan_either, ever_iprp
+FROM p
+"""
+
+MONITORING_COVERAGE_SQL = f"""
+SELECT family, NULL::VARCHAR AS party_id, count(DISTINCT standard)::BIGINT AS standards,
+       array_to_string(list_sort(list_distinct(list(measure))), ', ') AS measures, NULL::BIGINT AS rows
+FROM ({report_status_sql(("MPS", "OPS", "API"))}) GROUP BY family
+"""

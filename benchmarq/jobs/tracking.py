@@ -358,7 +358,10 @@ WHERE period = {_as_of_sql(family)} AND {hide}
 """
 
 
-def performance_status_sql(family: str) -> str:
+RUNNING_COUNTS = ("watch_count", "iprp_count", "resubmit_count", "escalate_count", "extend_count")
+
+
+def performance_status_sql(family: str, columns=None, as_of_sql: str | None = None) -> str:
     """Tracker up to the reporting month, full outer joined to the same month's
     reviews, with running action counts per series."""
     from benchmarq.operators.tracker import GENERIC_STATUS_COLUMNS, OPS_STATUS_COLUMNS, STATUS_COLUMNS
@@ -366,13 +369,15 @@ def performance_status_sql(family: str) -> str:
     s = _settings(family)
     generic = s["generic"]
     cols = GENERIC_STATUS_COLUMNS if generic else (OPS_STATUS_COLUMNS if family == "OPS" else STATUS_COLUMNS)
+    if columns is not None:
+        cols = tuple(columns)
     keys = ["period", *s["series"]]
     on = " AND ".join(f"t.{k} = r.{k}" for k in keys)
     coalesced = ", ".join(f"coalesce(t.{k}, r.{k}) AS {k}" for k in keys)
     measure = "" if "measure" in keys else ", coalesce(t.measure, r.measure) AS measure"
     series = ", ".join(s["series"])
     fam = _FAMILY_SQL[s["panel_family"]]
-    as_of = _as_of_sql(family)
+    as_of = as_of_sql or _as_of_sql(family)
     final_action = "lower(action)" if generic else "upper(left(action, 1)) || lower(substr(action, 2))"
     counts = f"""
     sum(coalesce(watch_flag, false)::INT) OVER w AS watch_count,
@@ -380,7 +385,7 @@ def performance_status_sql(family: str) -> str:
     sum((action = 're-submit')::INT) OVER w AS resubmit_count,
     sum((action = 'escalate')::INT) OVER w AS escalate_count,
     sum((action = 'extend')::INT) OVER w AS extend_count"""
-    rest = [c for c in cols if c not in keys and c != "measure" and not c.endswith("_count")
+    rest = [c for c in cols if c not in keys and c != "measure" and c not in RUNNING_COUNTS
             and c not in ("action", "rationale", "commentary")]
     return f"""
 WITH t AS (SELECT * FROM ({tracker_sql(family)}) WHERE period <= {as_of}),
