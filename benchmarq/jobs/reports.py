@@ -419,3 +419,73 @@ SELECT family, NULL::VARCHAR AS party_id, count(DISTINCT standard)::BIGINT AS st
        array_to_string(list_sort(list_distinct(list(measure))), ', ') AS measures, NULL::BIGINT AS rows
 FROM ({report_status_sql(("MPS", "OPS", "API"))}) GROUP BY family
 """
+
+
+def _panels_sql(families) -> str:
+    from benchmarq.jobs.market import API_PANEL_SQL, MPS_MONTHLY_PANEL_SQL, OPS_MONTHLY_PANEL_SQL
+
+    src = {"MPS": MPS_MONTHLY_PANEL_SQL, "OPS": OPS_MONTHLY_PANEL_SQL, "API": API_PANEL_SQL}
+    cols = ("period, party_id, standard, measure, task_volume, on_time_tasks, {charges} AS charges, performance, "
+            "standard_group")
+    return " UNION ALL ".join(
+        f"SELECT '{f}' AS family, {cols.format(charges='NULL::DECIMAL(18,2)' if f == 'API' else 'charges')} "
+        f"FROM ({src[f]})" for f in families)
+
+
+_POOLED = ("CASE WHEN sum(CASE WHEN on_time_tasks IS NOT NULL AND task_volume IS NOT NULL THEN task_volume END) <> 0 "
+           "THEN sum(CASE WHEN on_time_tasks IS NOT NULL AND task_volume IS NOT NULL THEN on_time_tasks END)::DOUBLE / "
+           "sum(CASE WHEN on_time_tasks IS NOT NULL AND task_volume IS NOT NULL THEN task_volume END) END")
+
+CHARGES_BY_GROUP_SQL = f"""
+SELECT family, period, standard_group, NULL::VARCHAR AS party_id, sum(charges) AS charges
+FROM ({_panels_sql(("MPS", "OPS"))})
+WHERE (family = 'MPS' AND period <= {AS_OF_SQL}) OR (family = 'OPS' AND charges > 0)
+GROUP BY family, period, standard_group
+"""
+
+STANDARD_PERFORMANCE_MATRIX_SQL = f"""
+WITH p AS (SELECT * FROM ({_panels_sql(("MPS", "OPS"))}) WHERE family <> 'OPS' OR measure = 'Completed'),
+l AS (SELECT family, max(period) AS latest FROM p GROUP BY family)
+SELECT p.family, p.standard, p.period, {_POOLED} AS rate
+FROM p JOIN l USING (family) WHERE p.period >= (l.latest - INTERVAL 11 MONTH)::DATE
+GROUP BY p.family, p.standard, p.period
+"""
+
+GROUP_PERFORMANCE_TREND_SQL = f"""
+WITH p AS ({_panels_sql(("MPS", "OPS"))}),
+g AS (
+  SELECT family, measure, standard_group, period, {_POOLED} AS rate FROM p GROUP BY ALL
+  UNION ALL
+  SELECT family, measure, 'Aggregate Performance', period, {_POOLED} FROM p GROUP BY family, measure, period
+), r AS (
+  SELECT *, CASE WHEN count(rate) OVER w = 6 THEN avg(rate) OVER w END AS rolling_6m FROM g
+  WINDOW w AS (PARTITION BY family, measure, standard_group ORDER BY period
+               ROWS BETWEEN 5 PRECEDING AND CURRENT ROW)
+)
+SELECT family, measure, standard_group, period, rate, rolling_6m FROM r WHERE rate IS NOT NULL
+"""
+
+
+def _summary_union_sql() -> str:
+    from benchmarq.jobs.market import API_MARKET_SUMMARY_SQL, MPS_MARKET_SUMMARY_SQL, OPS_MARKET_SUMMARY_SQL
+
+    cols = "period, standard, measure, market_mean, market_median, market_volume"
+    return (f"SELECT 'MPS' AS family, {cols} FROM ({MPS_MARKET_SUMMARY_SQL}) UNION ALL "
+            f"SELECT 'OPS', {cols} FROM ({OPS_MARKET_SUMMARY_SQL}) UNION ALL "
+            f"SELECT 'API', period, standard, 'Completed', market_mean, market_median, market_volume "
+            f"FROM ({API_MARKET_SUMMARY_SQL})")
+
+
+MARKET_METRIC_MATRIX_SQL = f"""
+WITH s AS (SELECT * FROM ({_summary_union_sql()}) WHERE period >= ({AS_OF_SQL} - INTERVAL 11 MONTH)::DATE)
+SELECT family, measure, 'mean' AS metric, standard, period, market_mean::DOUBLE AS value FROM s
+UNION ALL SELECT family, measure, 'median', standard, period, market_median::DOUBLE FROM s
+UNION ALL SELECT family, measure, 'volume', standard, period, market_volume::DOUBLE FROM s
+"""
+
+PARTY_PERFORMANCE_MATRIX_SQL = f"""
+WITH p AS (SELECT * FROM ({_panels_sql(("MPS", "OPS", "API"))}) WHERE family <> 'OPS' OR task_volume > 0),
+l AS (SELECT *, max(period) OVER (PARTITION BY family, party_id) AS latest FROM p)
+SELECT family, party_id, standard, measure, period, performance FROM l
+WHERE period >= (latest - INTERVAL 11 MONTH)::DATE
+"""

@@ -21,6 +21,11 @@ CASES = [
     ("action_points", reports.action_points, reports.ACTION_POINTS_SQL),
     ("series_catalog", reports.series_catalog, reports.SERIES_CATALOG_SQL),
     ("monitoring_coverage", reports.monitoring_coverage, reports.MONITORING_COVERAGE_SQL),
+    ("charges_by_group", reports.charges_by_group, reports.CHARGES_BY_GROUP_SQL),
+    ("standard_performance_matrix", reports.standard_performance_matrix, reports.STANDARD_PERFORMANCE_MATRIX_SQL),
+    ("group_performance_trend", reports.group_performance_trend, reports.GROUP_PERFORMANCE_TREND_SQL),
+    ("market_metric_matrix", reports.market_metric_matrix, reports.MARKET_METRIC_MATRIX_SQL),
+    ("party_performance_matrix", reports.party_performance_matrix, reports.PARTY_PERFORMANCE_MATRIX_SQL),
 ]
 
 
