@@ -36,32 +36,35 @@ def _as_of(spark, data_dir, as_of):
     return resolve_as_of(as_of, tables(spark, data_dir).mps_facts)
 
 
-def report_status(spark: SparkSession, data_dir: str, families, as_of) -> DataFrame:
+def report_status(spark: SparkSession, data_dir: str, families, as_of, panels: dict | None = None) -> DataFrame:
     """Status tables of ``families`` up to ``as_of`` with every report column,
-    stacked with a ``family`` column."""
+    stacked with a ``family`` column (from ``panels`` per family when given)."""
     out = None
     for fam in families:
-        full = performance_status(spark, data_dir, fam, as_of, keep_all=True)
+        full = performance_status(spark, data_dir, fam, as_of, keep_all=True, panel=(panels or {}).get(fam))
         cols = [F.col(c) if c in full.columns else F.lit(None).alias(c) for c in REPORT_STATUS_COLUMNS]
         df = full.select(F.lit(fam).alias("family"), *cols)
         out = df if out is None else out.unionByName(df)
     return out
 
 
-def report_panels(spark: SparkSession, data_dir: str, families) -> DataFrame:
+def report_panels(spark: SparkSession, data_dir: str, families, panels: dict | None = None) -> DataFrame:
     out = None
     for fam in families:
-        p = family_panel(spark, data_dir, fam)
+        p = (panels or {}).get(fam)
+        if p is None:
+            p = family_panel(spark, data_dir, fam)
         cols = [F.col(c) if c in p.columns else F.lit(None).cast("decimal(18,2)").alias(c) for c in PANEL_COLUMNS]
         df = p.select(F.lit(fam).alias("family"), *cols)
         out = df if out is None else out.unionByName(df)
     return out
 
 
-def report_leagues(spark: SparkSession, data_dir: str, families) -> DataFrame:
+def report_leagues(spark: SparkSession, data_dir: str, families, panels: dict | None = None) -> DataFrame:
     out = None
     for fam in families:
-        df = family_league(spark, data_dir, fam, keep_measure=True).withColumn("family", F.lit(fam))
+        df = family_league(spark, data_dir, fam, keep_measure=True, panel=(panels or {}).get(fam)) \
+            .withColumn("family", F.lit(fam))
         out = df if out is None else out.unionByName(df)
     return out
 
@@ -72,7 +75,11 @@ def charges_by_group(spark: SparkSession, data_dir: str, as_of=None, by_party: b
     """Monthly charges per family and standard group: MPS up to the reporting
     month, OPS where charges are positive."""
     month = _as_of(spark, data_dir, as_of)
-    panels = report_panels(spark, data_dir, ("MPS", "OPS")).where(
+    return _charges_by_group(report_panels(spark, data_dir, ("MPS", "OPS")), month, by_party)
+
+
+def _charges_by_group(panels: DataFrame, month, by_party: bool) -> DataFrame:
+    panels = panels.where(
         ((F.col("family") == "MPS") & (F.col("period") <= F.lit(month)))
         | ((F.col("family") == "OPS") & (F.col("charges") > 0)))
     return rp.charges_by_group(panels, by_party).select("family", "period", "standard_group", "party_id",
@@ -83,7 +90,11 @@ def charge_matrix(spark: SparkSession, data_dir: str, as_of=None, by_party: bool
     """Standard by month charges over the trailing year, zero-filled, with
     monthly totals; positive charges only except in a party's MPS table."""
     month = _as_of(spark, data_dir, as_of)
-    panels = report_panels(spark, data_dir, ("MPS", "OPS")).where(F.col("period") >= F.lit(add_months(month, -11)))
+    return _charge_matrix(report_panels(spark, data_dir, ("MPS", "OPS")), month, by_party, end)
+
+
+def _charge_matrix(panels: DataFrame, month, by_party: bool, end=None) -> DataFrame:
+    panels = panels.where(F.col("period") >= F.lit(add_months(month, -11)))
     if end is not None:
         panels = panels.where(F.col("period") <= F.lit(as_month(end)))
     keep_all = F.lit(by_party) & (F.col("family") == "MPS")
@@ -101,7 +112,11 @@ def group_performance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def standard_performance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled rate per standard and month over each family's trailing year
     (OPS completed tasks only)."""
-    panels = report_panels(spark, data_dir, ("MPS", "OPS")).where(
+    return _standard_performance_matrix(report_panels(spark, data_dir, ("MPS", "OPS")))
+
+
+def _standard_performance_matrix(panels: DataFrame) -> DataFrame:
+    panels = panels.where(
         (F.col("family") != "OPS") | (F.col("measure") == "Completed"))
     return rp.standard_performance_matrix(panels).select("family", "standard", "period", "rate")
 
@@ -111,7 +126,12 @@ def market_metric_matrix(spark: SparkSession, data_dir: str, as_of=None, end=Non
     month = _as_of(spark, data_dir, as_of)
     mps = mps_panel_and_summary(spark, data_dir)[1]
     ops = ops_panel_and_summary(spark, data_dir)[1]
-    api = api_market_summary(spark, data_dir).withColumn("measure", F.lit("Completed"))
+    api = api_market_summary(spark, data_dir)
+    return _market_metric_matrix(mps, ops, api, month, end)
+
+
+def _market_metric_matrix(mps: DataFrame, ops: DataFrame, api: DataFrame, month, end=None) -> DataFrame:
+    api = api.withColumn("measure", F.lit("Completed"))
     cols = ["period", "standard", "measure", "market_mean", "market_median", "market_volume"]
     summaries = (
         mps.select(F.lit("MPS").alias("family"), *cols)
@@ -200,7 +220,7 @@ def party_report_slices(spark: SparkSession, data_dir: str, as_of=None, include=
     for name, df in (("panel", panel), ("status", status), ("league", league)):
         rows = df.join(who, "party_id", "left_semi")
         # Dynamic overwrite replaces only the folders of the parties written now.
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.hint("rebalance", "party_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("party_id").parquet(f"{folder}/{name}"))
         written[name] = spark.read.parquet(f"{folder}/{name}").join(who, "party_id", "left_semi")
     return pt.slice_counts(who, written)
@@ -262,15 +282,23 @@ def series_catalog(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 
 
 def market_report_datasets(spark: SparkSession, data_dir: str, as_of=None, out: str | None = None) -> DataFrame:
-    """All market report datasets of the reporting month in one job: the
-    status and league tables are staged once per family and every dataset is
-    computed from them and written; returns the rows of each dataset."""
+    """All market report datasets of the reporting month in one job: each
+    family's panel is staged once, the status and league tables are built from
+    the staged panels and staged once, and every dataset is computed from these
+    staged tables and written; returns the rows of each dataset."""
     from benchmarq.jobs.league import SCOPE_COLUMNS
+    from benchmarq.operators.prepare import api_market_summary as api_summary
+    from benchmarq.operators.prepare import market_summary
 
     month = _as_of(spark, data_dir, as_of)
     folder = output_folder(spark, out, "market_report_datasets")
-    status_all = stage_table(report_status(spark, data_dir, ("MPS", "OPS", "API"), month), f"{folder}/_status")
-    league_all = stage_table(report_leagues(spark, data_dir, ("MPS", "OPS", "API")), f"{folder}/_league")
+    fam_panels = {fam: stage_table(family_panel(spark, data_dir, fam), f"{folder}/_panel/{fam.lower()}")
+                  for fam in ("MPS", "OPS", "API")}
+    panels = report_panels(spark, data_dir, ("MPS", "OPS"), fam_panels)
+    status_all = stage_table(report_status(spark, data_dir, ("MPS", "OPS", "API"), month, fam_panels),
+                             f"{folder}/_status")
+    league_all = stage_table(report_leagues(spark, data_dir, ("MPS", "OPS", "API"), fam_panels),
+                             f"{folder}/_league")
     two = status_all.where(F.col("family").isin("MPS", "OPS"))
     mps = status_all.where(F.col("family") == "MPS")
     value, rank, size = SCOPE_COLUMNS["league"]
@@ -278,11 +306,14 @@ def market_report_datasets(spark: SparkSession, data_dir: str, as_of=None, out:
         "family", F.col(value).alias("scope_value"), "party_id", "measure", "pooled_rate",
         F.col(rank).alias("position"), F.col(size).alias("group_size"), F.lit(False).alias("is_focus"))
     datasets = {
-        "charges_by_group": charges_by_group(spark, data_dir, month),
-        "charge_matrix": charge_matrix(spark, data_dir, month),
-        "group_performance_trend": group_performance_trend(spark, data_dir),
-        "standard_performance_matrix": standard_performance_matrix(spark, data_dir),
-        "market_metric_matrix": market_metric_matrix(spark, data_dir, month),
+        "charges_by_group": _charges_by_group(panels, month, False),
+        "charge_matrix": _charge_matrix(panels, month, False),
+        "group_performance_trend": rp.group_performance_trend(panels).select(
+            "family", "measure", "standard_group", "period", "rate", "rolling_6m"),
+        "standard_performance_matrix": _standard_performance_matrix(panels),
+        "market_metric_matrix": _market_metric_matrix(
+            market_summary(fam_panels["MPS"]), market_summary(fam_panels["OPS"]), api_summary(fam_panels["API"]),
+            month),
         "leaderboard": board,
         "monitoring_coverage": rp.monitoring_coverage(status_all, month, False),
         "rectification_summary": rp.rectification_summary(two, month),

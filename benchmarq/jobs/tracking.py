@@ -52,9 +52,12 @@ def family_reviews(spark: SparkSession, data_dir: str, profile: TrackerProfile)
     return keyed
 
 
-def family_tracker(spark: SparkSession, data_dir: str, profile: TrackerProfile, eligible=None) -> DataFrame:
-    """The unfiltered tracker (all months, all columns) of one family."""
-    panel = family_panel(spark, data_dir, _panel_family(profile))
+def family_tracker(spark: SparkSession, data_dir: str, profile: TrackerProfile, eligible=None,
+                   panel: DataFrame | None = None) -> DataFrame:
+    """The unfiltered tracker (all months, all columns) of one family; a
+    prepared (for example staged) ``panel`` may be passed in."""
+    if panel is None:
+        panel = family_panel(spark, data_dir, _panel_family(profile))
     plans = family_plans(spark, data_dir, profile)
     reviews = family_reviews(spark, data_dir, profile)
     return tr.build_tracker(panel, plans, reviews, profile, eligible=eligible)
@@ -76,11 +79,11 @@ def review_queue(spark: SparkSession, data_dir: str, family: str, as_of=None, hi
 
 
 def performance_status(spark: SparkSession, data_dir: str, family: str, as_of=None,
-                       keep_all: bool = False, eligible=None) -> DataFrame:
+                       keep_all: bool = False, eligible=None, panel: DataFrame | None = None) -> DataFrame:
     """The full status table of one family up to the reporting month."""
     profile = PROFILES[family]
     month = _as_of(spark, data_dir, profile, as_of)
-    tracker = family_tracker(spark, data_dir, profile, eligible=eligible)
+    tracker = family_tracker(spark, data_dir, profile, eligible=eligible, panel=panel)
     reviews = family_reviews(spark, data_dir, profile)
     merged = tr.merge_reviews(tracker, reviews, profile, as_of=month)
     return merged if keep_all else merged.select(*tr.status_columns(profile))
@@ -140,6 +143,7 @@ def write_review_queue(queue: DataFrame, path: str, family: str) -> None:
     the others in place."""
     (
         queue.withColumns({"family": F.lit(family), "month": F.date_format("period", "yyyy-MM")})
+        .hint("rebalance", "family", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)

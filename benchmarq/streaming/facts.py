@@ -41,7 +41,7 @@ def merge_batch(spark: SparkSession, loads: DataFrame, target: str, value_column
     # Materialise the merge before replacing the months it was read from.
     staging = f"{target}/_merge"
     merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).select(*cols).write.mode("overwrite")
+    (spark.read.parquet(staging).select(*cols).hint("rebalance", "period").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(target))
 
 

@@ -60,3 +60,16 @@ def test_group_trend_rolls_six_rows_and_drops_unrated_months(spark):
     assert reads[5].rolling_6m == pytest.approx(0.8)
     assert ("Reads", months[7]) not in got
     assert got[("Aggregate Performance", months[0])].rate == pytest.approx(0.8)
+
+
+def test_market_bundle_counts_match_the_queries(spark, sf001, tmp_path):
+    from benchmarq.jobs import league
+
+    got = {r.output: r.rows for r in reports.market_report_datasets(spark, sf001, out=str(tmp_path)).collect()}
+    assert len(got) == 15
+    for name, job in (("charges_by_group", reports.charges_by_group),
+                      ("market_metric_matrix", reports.market_metric_matrix),
+                      ("plans_needing_attention", reports.plans_needing_attention),
+                      ("plan_status_trend", reports.plan_status_trend),
+                      ("leaderboard", league.leaderboard)):
+        assert got[name] == job(spark, sf001).count(), name
