@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from benchmarq.functions.periods import parse_month
 from benchmarq.functions.text import strip
 from benchmarq.functions.windows import forward_fill, series_window
-from benchmarq.plans.profiles import OPS_CHARGE_PER_LATE_TASK, RETIRED_OPS_STANDARDS
+from benchmarq.plans.profiles import (
+    API_STANDARDS,
+    MPS_STANDARDS,
+    OPS_CHARGE_PER_LATE_TASK,
+    OPS_STANDARDS,
+    RETIRED_OPS_STANDARDS,
+)
 
 PANEL_COLUMNS = (
     "period", "party_id", "standard", "measure", "task_volume", "on_time_tasks",
@@ -190,3 +196,17 @@ def api_market_summary(panel: DataFrame) -> DataFrame:
         F.median("performance").alias("market_median"),
         F.sum("task_volume").alias("market_volume"),
     )
+
+
+def standard_order(c="standard", levels=MPS_STANDARDS + OPS_STANDARDS + API_STANDARDS):
+    """Report order of a standard: its position in ``levels`` (MPS, then OPS,
+    then the indicators); unknown standards, such as a retired one, sort last
+    with their name kept."""
+    pos = F.array_position(F.array(*[F.lit(x) for x in levels]), F.col(c) if isinstance(c, str) else c)
+    return F.when(pos > 0, pos).otherwise(F.lit(len(levels) + 1))
+
+
+def order_standards(df: DataFrame, levels=None) -> DataFrame:
+    """Adds ``standard_order`` for sorting report tables in the fixed order."""
+    order = standard_order("standard") if levels is None else standard_order("standard", tuple(levels))
+    return df.withColumn("standard_order", order)

@@ -333,19 +333,24 @@ def build_tracker(panel: DataFrame, plans: DataFrame, reviews: DataFrame,
 
 
 def review_queue(tracker: DataFrame, as_of: _dt.date, profile: TrackerProfile,
-                 hidden=None, keep_all: bool = False) -> DataFrame:
-    """T10: the reporting month's rows, hidden categories and statuses removed,
-    action, rationale and commentary set to 'tbd' for the analysts."""
+                 hidden=None, keep_all: bool = False, period_only: bool = True,
+                 run_date: _dt.date | None = None) -> DataFrame:
+    """The reporting month's rows, hidden categories and statuses removed,
+    action, rationale and commentary set to 'tbd' for the analysts. With
+    ``period_only=False`` every month is kept and stamped with ``run_date``
+    (the date the queue was produced, given by the caller)."""
     hidden = profile.hidden if hidden is None else hidden
     keep = ~F.coalesce(F.col("secondary_category").isin(*hidden), F.lit(False))
     if profile.hide_on_status:
         keep = keep & ~F.coalesce(F.col("plan_status").isin(*hidden), F.lit(False))
-    df = tracker.where((F.col("period") == F.lit(as_of)) & keep).withColumns(
-        {"action": F.lit("tbd"), "rationale": F.lit("tbd"), "commentary": F.lit("tbd")}
-    )
-    if keep_all:
-        return df
-    cols = QUEUE_COLUMNS if profile.typed_plans else GENERIC_QUEUE_COLUMNS
+    rows = tracker.where(keep)
+    if period_only:
+        rows = rows.where(F.col("period") == F.lit(as_of))
+    df = rows.withColumns({"action": F.lit("tbd"), "rationale": F.lit("tbd"), "commentary": F.lit("tbd")})
+    cols = list(df.columns) if keep_all else list(QUEUE_COLUMNS if profile.typed_plans else GENERIC_QUEUE_COLUMNS)
+    if not period_only:
+        df = df.withColumn("run_date", F.lit(run_date).cast("date"))
+        cols.append("run_date")
     return df.select(*cols)
 
 

@@ -138,3 +138,19 @@ def test_size_bands(spark):
                                                           "other").alias("b")).collect()]
     assert vac == [None, assets.VACANCY_BANDS[0], assets.VACANCY_BANDS[2]]
     assert met == ["other", assets.METER_BANDS[0], assets.METER_BANDS[2]]
+
+
+def test_standard_order_puts_unknown_last(spark):
+    df = spark.createDataFrame([("MPS 11",), ("OPS A1a",), ("MPS 2",), ("GIS Issues",)], "standard string")
+    got = [r.standard for r in prepare.order_standards(df).orderBy("standard_order").collect()]
+    assert got == ["MPS 2", "OPS A1a", "GIS Issues", "MPS 11"]
+
+
+def test_queue_can_keep_every_month_with_a_run_date(spark):
+    panel = panel_rows(spark, [(0.1, True)] * 4)
+    tracker = tr.build_tracker(panel, no_plans(spark), reviews(spark, []), MPS)
+    run = dt.date(2021, 1, 15)
+    queue = tr.review_queue(tracker, month(4), MPS, period_only=False, run_date=run)
+    rows = queue.collect()
+    assert {r.run_date for r in rows} == {run}
+    assert {r.period for r in rows} == {month(3), month(4)}
