@@ -520,3 +520,95 @@ l AS (SELECT *, max(period) OVER (PARTITION BY family, party_id) AS latest FROM
 SELECT family, party_id, standard, measure, period, performance FROM l
 WHERE period >= (latest - INTERVAL 11 MONTH)::DATE
 """
+
+
+_SIX_BACK = f"({AS_OF_SQL} - INTERVAL 6 MONTH)::DATE"
+
+PLAN_STATUS_TREND_SQL = f"""
+WITH r AS (SELECT * FROM ({_MPS}) WHERE plan_status IS NOT NULL),
+p0 AS (
+  SELECT date_trunc('month', coalesce(try_strptime(trim(period), '%d/%m/%Y'), try_strptime(trim(period), '%Y-%m-%d'),
+                                      try_strptime(trim(period), '%Y-%m')))::DATE AS period,
+         trim(party_id) AS party_id, trim(standard) AS standard, trim(measure) AS measure,
+         planned_perf, upper(trim(rectification_type)) AS rectification_type, batch
+  FROM rectification_plans
+), p1 AS (
+  SELECT *, row_number() OVER (PARTITION BY period, party_id, standard, measure
+            ORDER BY planned_perf DESC NULLS LAST, rectification_type DESC NULLS LAST, batch DESC NULLS LAST) AS rn
+  FROM p0 WHERE period IS NOT NULL AND starts_with(standard, 'MPS')
+), b AS (SELECT party_id, standard, arg_max(batch, period) AS batch FROM p1 WHERE rn = 1 AND batch IS NOT NULL
+         GROUP BY party_id, standard),
+c AS (SELECT *, row_number() OVER (PARTITION BY party_id, standard ORDER BY period DESC) AS k FROM r)
+SELECT 'trend' AS kind, period, NULL::VARCHAR AS party_id, NULL::VARCHAR AS standard, plan_status,
+       count(*)::BIGINT AS count, NULL::DOUBLE AS performance, NULL::DOUBLE AS planned_perf, NULL::INT AS batch
+FROM r GROUP BY period, plan_status
+UNION ALL
+SELECT 'current', c.period, c.party_id, c.standard, c.plan_status, NULL, c.performance, c.planned_perf, b.batch
+FROM c LEFT JOIN b USING (party_id, standard) WHERE c.k = 1
+"""
+
+PERFORMANCE_SERIES_SQL = f"""
+WITH s AS (SELECT *, max(task_volume) OVER (PARTITION BY party_id, standard, measure) AS top FROM ({_MPS})
+           WHERE period >= DATE '2018-04-01' AND period <= {AS_OF_SQL} AND task_volume > 0),
+u AS (
+  SELECT party_id, standard, measure, period, 'performance' AS metric, performance AS value, task_volume AS volume,
+         top FROM s
+  UNION ALL SELECT party_id, standard, measure, period, 'market_mean', market_mean, 0, top FROM s
+  UNION ALL SELECT party_id, standard, measure, period, 'task_share', task_share, 0, top FROM s
+  UNION ALL SELECT party_id, standard, measure, period, 'threshold', threshold, task_volume, top FROM s
+  UNION ALL SELECT party_id, standard, measure, period, 'planned_perf', planned_perf, 0, top FROM s
+)
+SELECT party_id, standard, measure, period, metric, value, volume::BIGINT AS volume, value * top AS scaled
+FROM u WHERE value IS NOT NULL
+"""
+
+
+def _history_sql(column: str, keep: str) -> str:
+    return f"""
+WITH s AS ({_MPS}),
+g AS (
+  SELECT party_id, standard,
+         bool_or(coalesce(trim(action) <> '', false) AND period >= {_SIX_BACK}) AS shown,
+         bool_or(CASE WHEN period = {AS_OF_SQL} THEN coalesce(on_watch, false) OR coalesce(rectification, false)
+                      OR coalesce(flag_3m, false) OR coalesce(under_review, false) END) AS active
+  FROM s GROUP BY party_id, standard
+), c AS (
+  SELECT party_id, standard,
+         CASE WHEN coalesce(active, false) THEN DATE '2018-04-01' ELSE {_SIX_BACK} END AS cutoff
+  FROM g WHERE shown
+)
+SELECT 'MPS' AS family, s.party_id, s.standard, s.period, {column}
+FROM s JOIN c USING (party_id, standard)
+WHERE s.period >= c.cutoff AND s.period <= {AS_OF_SQL} AND coalesce(trim({keep}) <> '', false)
+"""
+
+
+ACTION_HISTORY_SQL = _history_sql("s.action, s.rationale", "s.action")
+COMMENTARY_HISTORY_SQL = _history_sql("s.commentary", "s.commentary")
+
+CHARGE_MATRIX_SQL = f"""
+WITH p AS (SELECT * FROM ({_panels_sql(("MPS", "OPS"))})
+           WHERE period >= ({AS_OF_SQL} - INTERVAL 11 MONTH)::DATE AND charges > 0),
+cells AS (SELECT family, standard, period, sum(charges) AS charges FROM p GROUP BY ALL),
+st AS (SELECT DISTINCT family, standard FROM cells),
+mo AS (SELECT DISTINCT family, period FROM cells),
+f AS (
+  SELECT st.family, NULL::VARCHAR AS party_id, st.standard, mo.period,
+         coalesce(cells.charges, 0)::DECIMAL(28,2) AS charges
+  FROM st JOIN mo USING (family) LEFT JOIN cells USING (family, standard, period)
+)
+SELECT * FROM f
+UNION ALL SELECT family, NULL, 'Total', period, sum(charges)::DECIMAL(28,2) FROM f GROUP BY family, period
+"""
+
+
+def _leaderboard_sql() -> str:
+    from benchmarq.jobs.league import league_sql
+
+    return " UNION ALL ".join(
+        f"SELECT '{fam}' AS family, league AS scope_value, party_id, measure, pooled_rate, rank_league AS position, "
+        f"n_league AS group_size, false AS is_focus FROM ({league_sql(fam, keep_measure=True)}) "
+        f"WHERE period = {AS_OF_SQL}" for fam in ("MPS", "OPS", "API"))
+
+
+LEADERBOARD_SQL = _leaderboard_sql()
