@@ -612,3 +612,33 @@ def _leaderboard_sql() -> str:
 
 
 LEADERBOARD_SQL = _leaderboard_sql()
+
+
+def _party_group_trend_sql() -> str:
+    from benchmarq.jobs.league import league_sql
+
+    return f"""
+WITH p AS ({_panels_sql(("MPS", "OPS"))}),
+r AS (
+  SELECT family, party_id, measure, standard_group, period,
+         CASE WHEN family = 'OPS' THEN
+                CASE WHEN count(performance) = count(*) AND count(task_volume) = count(*) AND sum(task_volume) <> 0
+                     THEN sum(performance * task_volume) / sum(task_volume) END
+              ELSE
+                CASE WHEN count(on_time_tasks) = count(*) AND count(task_volume) = count(*) AND sum(task_volume) <> 0
+                     THEN sum(on_time_tasks)::DOUBLE / sum(task_volume) END
+         END AS rate
+  FROM p GROUP BY family, party_id, measure, standard_group, period
+)
+SELECT family, party_id, measure, standard_group, 'group' AS series, period,
+       CASE WHEN count(rate) OVER w = 6 THEN avg(rate) OVER w END AS value
+FROM r WINDOW w AS (PARTITION BY family, party_id, measure, standard_group ORDER BY period
+                    ROWS BETWEEN 5 PRECEDING AND CURRENT ROW)
+UNION ALL
+SELECT 'MPS', party_id, measure, NULL, 'overall', period, pooled_rate FROM ({league_sql("MPS", keep_measure=True)})
+UNION ALL
+SELECT 'OPS', party_id, measure, NULL, 'overall', period, pooled_rate FROM ({league_sql("OPS")})
+"""
+
+
+PARTY_GROUP_TREND_SQL = _party_group_trend_sql()
