@@ -19,3 +19,17 @@ def test_average_rank_shares_ties(spark):
     got = sorted((r.v, r.rk) for r in df.select("v", average_rank("v", ["g"]).alias("rk")).collect()
                  if r.v is not None)
     assert got == [(0.5, 3.0), (0.9, 1.5), (0.9, 1.5)]
+
+
+def test_party_rank_card_matches_sql(spark, sf001, matches_sql):
+    matches_sql(league.party_rank_card(spark, sf001), league.PARTY_RANK_CARD_SQL, sf001)
+
+
+def test_ordinal_labels(spark):
+    from benchmarq.functions.formats import ordinal_label
+
+    df = spark.createDataFrame([(1.0, 5), (2.0, 5), (3.0, 5), (11.0, 20), (12.0, 20), (21.0, 30), (1.5, 4)],
+                               "r double, n long")
+    got = [r.l for r in df.select(ordinal_label("r", "n").alias("l")).collect()]
+    assert got == ["1st out of 5", "2nd out of 5", "3rd out of 5", "11th out of 20", "12th out of 20",
+                   "21st out of 30", "1.5th out of 4"]
