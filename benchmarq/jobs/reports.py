@@ -642,3 +642,23 @@ SELECT 'OPS', party_id, measure, NULL, 'overall', period, pooled_rate FROM ({lea
 
 
 PARTY_GROUP_TREND_SQL = _party_group_trend_sql()
+
+PARTY_SCORECARD_SQL = f"""
+WITH w AS (
+  SELECT *,
+    count_if(lower(trim(action)) = 're-submit') OVER (PARTITION BY family, party_id, standard, measure) AS resub_series,
+    count_if(lower(trim(action)) = 're-submit') OVER (PARTITION BY family, party_id, standard) AS resub_std,
+    count_if(lower(trim(action)) = 'review') OVER (PARTITION BY family, party_id, standard, measure) AS review_series,
+    count_if(lower(trim(action)) = 'review') OVER (PARTITION BY family, party_id, standard) AS review_std,
+    bool_or(coalesce(task_volume > 0, false)) OVER (PARTITION BY family, party_id, standard) AS ever_volume
+  FROM ({_TWO})
+), n AS (SELECT * FROM w WHERE period = {AS_OF_SQL} AND (family <> 'OPS' OR ever_volume))
+SELECT family, party_id, standard, measure, secondary_category, task_volume, performance,
+       coalesce(plan_status, '') AS plan_status, action, mean_6m, sd_6m,
+       CASE WHEN family = 'OPS' THEN sum(flag_3m_count) OVER (PARTITION BY family, party_id, standard)
+            ELSE flag_3m_count END::BIGINT AS flag_3m_count,
+       NOT milestone_flag AS on_plan,
+       CASE WHEN family = 'OPS' THEN resub_std ELSE resub_series END::BIGINT AS resubmissions,
+       CASE WHEN family = 'OPS' THEN review_std ELSE review_series END::BIGINT AS reviews
+FROM n
+"""

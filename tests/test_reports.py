@@ -28,6 +28,7 @@ CASES = [
     ("party_performance_matrix", reports.party_performance_matrix, reports.PARTY_PERFORMANCE_MATRIX_SQL),
     ("plan_status_trend", reports.plan_status_trend, reports.PLAN_STATUS_TREND_SQL),
     ("party_group_trend", reports.party_group_trend, reports.PARTY_GROUP_TREND_SQL),
+    ("party_scorecard", reports.party_scorecard, reports.PARTY_SCORECARD_SQL),
     ("performance_series", reports.performance_series, reports.PERFORMANCE_SERIES_SQL),
     ("action_history", reports.action_history, reports.ACTION_HISTORY_SQL),
     ("commentary_history", reports.commentary_history, reports.COMMENTARY_HISTORY_SQL),
