@@ -662,3 +662,22 @@ SELECT family, party_id, standard, measure, secondary_category, task_volume, per
        CASE WHEN family = 'OPS' THEN review_std ELSE review_series END::BIGINT AS reviews
 FROM n
 """
+
+
+def _market_report_datasets_sql() -> str:
+    names = {
+        "charges_by_group": CHARGES_BY_GROUP_SQL, "charge_matrix": CHARGE_MATRIX_SQL,
+        "group_performance_trend": GROUP_PERFORMANCE_TREND_SQL,
+        "standard_performance_matrix": STANDARD_PERFORMANCE_MATRIX_SQL,
+        "market_metric_matrix": MARKET_METRIC_MATRIX_SQL, "leaderboard": LEADERBOARD_SQL,
+        "monitoring_coverage": MONITORING_COVERAGE_SQL, "rectification_summary": RECTIFICATION_SUMMARY_SQL,
+        "rectification_status_counts": RECTIFICATION_STATUS_COUNTS_SQL,
+        "rectification_matrix": RECTIFICATION_MATRIX_SQL, "watch_list": WATCH_LIST_SQL,
+        "plans_needing_attention": PLANS_NEEDING_ATTENTION_SQL, "action_outcome_counts": ACTION_OUTCOME_COUNTS_SQL,
+        "plan_gap_trend": PLAN_GAP_TREND_SQL, "plan_status_trend": PLAN_STATUS_TREND_SQL,
+    }
+    return " UNION ALL ".join(f"SELECT '{n}' AS output, (SELECT count(*) FROM ({sql}))::BIGINT AS rows"
+                              for n, sql in names.items())
+
+
+MARKET_REPORT_DATASETS_SQL = _market_report_datasets_sql()

@@ -63,3 +63,12 @@ def test_vacancy_bundle_counts_match_the_queries(spark, sf001, tmp_path):
     assert set(got) == set(cycle.VACANCY_DATASETS)
     for name in ("vacancy_movement", "pair_rate_matrix"):
         assert got[name] == cycle.VACANCY_DATASETS[name](spark, sf001).count()
+
+
+def test_whole_process_counts_match_sql(spark, sf001, matches_sql):
+    from benchmarq.jobs import reports
+
+    matches_sql(cycle.table_copy(spark, sf001), cycle.TABLE_COPY_SQL, sf001)
+    matches_sql(cycle.vacancy_report_datasets(spark, sf001), cycle.VACANCY_REPORT_DATASETS_SQL, sf001)
+    matches_sql(cycle.monthly_cycle(spark, sf001), cycle.MONTHLY_CYCLE_SQL, sf001)
+    matches_sql(reports.market_report_datasets(spark, sf001), reports.MARKET_REPORT_DATASETS_SQL, sf001)
