@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benchmarq.llm import passages, repeats
+from benchmarq.llm import jaccard, passages, repeats
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +24,8 @@ def removed_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = repeats.remove_repeated_bytes(_documents(spark, data_dir), 400)
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x["length"])
     return kept.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their shingles of four words."""
+    return jaccard.near_duplicates(_documents(spark, data_dir), length=4, percent=85)
