@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benchmarq.llm import jaccard, passages, repeats
+from benchmarq.llm import jaccard, packing, passages, repeats, tokencount
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def _vocabulary() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def removed_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing repeated passages of 20 words leaves of each document."""
     kept = passages.remove_repeated_passages(_documents(spark, data_dir), 20)
@@ -29,3 +35,14 @@ def removed_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their shingles of four words."""
     return jaccard.near_duplicates(_documents(spark, data_dir), length=4, percent=85)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in training sequences of at most 4096 tokens."""
+    return packing.pack(_documents(spark, data_dir), _vocabulary(), capacity=4096, end_id=2)
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens, and whether they exceed 2048."""
+    counts = tokencount.count_tokens(_documents(spark, data_dir), _vocabulary())
+    return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
