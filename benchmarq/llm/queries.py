@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benchmarq.llm import jaccard, packing, passages, repeats, tokencount
+from benchmarq.llm import jaccard, packing, passages, quality, repeats, tokencount
+from benchmarq.llm.tables import staged
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +47,11 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens, and whether they exceed 2048."""
     counts = tokencount.count_tokens(_documents(spark, data_dir), _vocabulary())
     return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents the quality rules keep, with cutoffs for each language from the labels."""
+    documents = _documents(spark, data_dir)
+    measured = staged(quality.measure(documents, documents["lang"]).drop("row"))
+    cutoffs = quality.cutoffs(measured, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return quality.judge(measured, cutoffs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
