@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from benchmarq.llm.tables import by_key, components, only, staged
+from benchmarq.llm.tables import by_key, components, only, paired_blocks, staged
 from benchmarq.llm.words import LOWER_VALUE, RollingHash, Texts, mix, texts, words
 
 PARTS = 4  # of the tokens; an order starts with one of them
@@ -114,28 +114,20 @@ def _compared(sets: DataFrame, percent: int) -> DataFrame:
     """Links a, b between the sets of each cluster. sets: node, cluster, all (tokens).
 
     A large cluster is dealt into blocks, and each pair of blocks is a task's work of its own."""
-    size = sets.groupBy("cluster").agg(F.sum(F.size("all")).alias("held"))
-    blocks = F.ceil(F.col("held") / BLOCK_TOKENS).cast("int")
-    dealt = sets.join(size, "cluster").withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    pairs = dealt.select("cluster", "node", "all", "block", other.alias("other")).select(
-        "cluster", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "node", "all"
-    )
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in by_key(batches, "cluster", "x", "y"):
             group = group.combine_chunks()
             block, node, held = group.column("block").to_numpy(), group.column("node").to_numpy(), group.column("all").chunk(0)
             at = held.offsets.to_numpy()
             split = int(np.searchsorted(block, block[0], "right")) % len(block)
-            if group.column("x")[0].as_py() != group.column("y")[0].as_py() and not split:
-                continue
+            if not split and group.column("x")[0].as_py() != group.column("y")[0].as_py():
+                continue  # one of the blocks is empty
             links = linked(held.values.to_numpy()[at[0] : at[-1]], at - at[0], percent, split)
             if links:
                 yield pa.record_batch({"a": node[[i for i, _ in links]], "b": node[[j for _, j in links]]})
 
-    keys = ["cluster", "x", "y"]
-    return pairs.repartition(*keys).sortWithinPartitions(*keys, "block").mapInArrow(compare, "a long, b long")
+    pairs = paired_blocks(sets.withColumn("size", F.size("all")), "cluster", BLOCK_TOKENS)
+    return pairs.select("cluster", "x", "y", "block", "node", "all").mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80, orders: int = 3) -> DataFrame:

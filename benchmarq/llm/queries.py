@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benchmarq.llm import jaccard, packing, passages, quality, repeats, tokencount
+from benchmarq.llm import contamination, jaccard, lines, packing, passages, quality, repeats, secrets, tokencount
 from benchmarq.llm.tables import staged
 
 
@@ -55,3 +55,23 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     measured = staged(quality.measure(documents, documents["lang"]).drop("row"))
     cutoffs = quality.cutoffs(measured, spark.read.parquet(f"{data_dir}/labels.parquet"))
     return quality.judge(measured, cutoffs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in each document: counts by kind and all their places."""
+    found = secrets.find_secrets(_documents(spark, data_dir))
+    count = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    written = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    fixed = written(F.filter("secrets", lambda x: x["kind"] != "random"))
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(fixed, 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
+
+
+def removed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that stand elsewhere already, exactly or nearly, by document."""
+    gone = lines.repeated_lines(_documents(spark, data_dir))
+    return gone.groupBy("doc_id").agg(F.count("*").alias("n_removed"), F.array_sort(F.collect_set("line")).alias("removed_lines"))
+
+
+def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold test items, with the items and how much of each."""
+    return contamination.find_test_items(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
