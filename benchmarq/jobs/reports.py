@@ -94,12 +94,16 @@ def charge_matrix(spark: SparkSession, data_dir: str, as_of=None, by_party: bool
 
 
 def _charge_matrix(panels: DataFrame, month, by_party: bool, end=None) -> DataFrame:
-    panels = panels.where(F.col("period") >= F.lit(add_months(month, -11)))
+    first = F.lit(add_months(month, -11))
+    last = F.greatest(F.max("period"), F.lit(month)) if end is None else F.lit(as_month(end))
+    months = panels.groupBy("family").agg(last.alias("last")).select(
+        "family", F.explode(F.sequence(first, "last", F.expr("interval 1 month"))).alias("period"))
+    panels = panels.where(F.col("period") >= first)
     if end is not None:
         panels = panels.where(F.col("period") <= F.lit(as_month(end)))
     keep_all = F.lit(by_party) & (F.col("family") == "MPS")
     panels = panels.where(keep_all | (F.col("charges") > 0))
-    return rp.charge_matrix(panels, by_party).select("family", "party_id", "standard", "period", "charges")
+    return rp.charge_matrix(panels, by_party, months).select("family", "party_id", "standard", "period", "charges")
 
 
 def group_performance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,10 +223,14 @@ def party_report_slices(spark: SparkSession, data_dir: str, as_of=None, include=
     written = {}
     for name, df in (("panel", panel), ("status", status), ("league", league)):
         rows = df.join(who, "party_id", "left_semi")
-        # Dynamic overwrite replaces only the folders of the parties written now.
+        # Dynamic overwrite replaces only the folders of the parties written now. A party without
+        # rows gets one row without a period, so that its older rows are replaced too.
+        none = who.select("party_id").distinct().join(rows, "party_id", "left_anti")
+        rows = rows.unionByName(none, allowMissingColumns=True)
         (rows.hint("rebalance", "party_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("party_id").parquet(f"{folder}/{name}"))
-        written[name] = spark.read.parquet(f"{folder}/{name}").join(who, "party_id", "left_semi")
+        held = spark.read.schema(rows.schema).parquet(f"{folder}/{name}").where(F.col("period").isNotNull())
+        written[name] = held.join(who, "party_id", "left_semi")
     return pt.slice_counts(who, written)
 
 
@@ -515,10 +523,10 @@ UNION ALL SELECT family, measure, 'volume', standard, period, market_volume::DOU
 """
 
 PARTY_PERFORMANCE_MATRIX_SQL = f"""
-WITH p AS (SELECT * FROM ({_panels_sql(("MPS", "OPS", "API"))}) WHERE family <> 'OPS' OR task_volume > 0),
-l AS (SELECT *, max(period) OVER (PARTITION BY family, party_id) AS latest FROM p)
+WITH l AS (SELECT *, max(period) OVER (PARTITION BY family, party_id) AS latest
+           FROM ({_panels_sql(("MPS", "OPS", "API"))}))
 SELECT family, party_id, standard, measure, period, performance FROM l
-WHERE period >= (latest - INTERVAL 11 MONTH)::DATE
+WHERE (family <> 'OPS' OR task_volume > 0) AND period >= (latest - INTERVAL 11 MONTH)::DATE
 """
 
 
@@ -591,7 +599,8 @@ WITH p AS (SELECT * FROM ({_panels_sql(("MPS", "OPS"))})
            WHERE period >= ({AS_OF_SQL} - INTERVAL 11 MONTH)::DATE AND charges > 0),
 cells AS (SELECT family, standard, period, sum(charges) AS charges FROM p GROUP BY ALL),
 st AS (SELECT DISTINCT family, standard FROM cells),
-mo AS (SELECT DISTINCT family, period FROM cells),
+mo AS (SELECT family, unnest(generate_series(({AS_OF_SQL} - INTERVAL 11 MONTH)::DATE, greatest(max(period), {AS_OF_SQL}), INTERVAL 1 MONTH))::DATE AS period
+       FROM ({_panels_sql(("MPS", "OPS"))}) GROUP BY family),
 f AS (
   SELECT st.family, NULL::VARCHAR AS party_id, st.standard, mo.period,
          coalesce(cells.charges, 0)::DECIMAL(28,2) AS charges
@@ -655,9 +664,9 @@ WITH w AS (
 ), n AS (SELECT * FROM w WHERE period = {AS_OF_SQL} AND (family <> 'OPS' OR ever_volume))
 SELECT family, party_id, standard, measure, secondary_category, task_volume, performance,
        coalesce(plan_status, '') AS plan_status, action, mean_6m, sd_6m,
-       CASE WHEN family = 'OPS' THEN sum(flag_3m_count) OVER (PARTITION BY family, party_id, standard)
-            ELSE flag_3m_count END::BIGINT AS flag_3m_count,
-       NOT milestone_flag AS on_plan,
+       flag_3m_count::BIGINT AS flag_3m_count,
+       CASE WHEN family = 'OPS' THEN bool_or(coalesce(rectification, false)) OVER (PARTITION BY family, party_id, standard)
+            ELSE coalesce(rectification, false) END AS on_plan,
        CASE WHEN family = 'OPS' THEN resub_std ELSE resub_series END::BIGINT AS resubmissions,
        CASE WHEN family = 'OPS' THEN review_std ELSE review_series END::BIGINT AS reviews
 FROM n

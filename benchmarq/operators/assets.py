@@ -59,16 +59,13 @@ def material_pairs(snapshots: DataFrame, kind: str) -> DataFrame:
     makes it NULL, and a NULL total fails."""
     size, numerator, floor = KINDS[kind]
     df = snapshots.dropDuplicates()
-    by_ret = Window.partitionBy("retailer_id", "period")
-    by_whl = Window.partitionBy("wholesaler_id", "period")
-
-    def total(w):
-        return F.when(F.count(size).over(w) == F.count(F.lit(1)).over(w), F.sum(size).over(w))
-
-    return (
-        df.withColumns({"retailer_total": total(by_ret), "wholesaler_total": total(by_whl)})
-        .where((F.col("retailer_total") > floor) & (F.col("wholesaler_total") > floor))
-    )
+    # Totals are grouped and joined back: a wholesaler with most rows is summed in part
+    # before the shuffle, and no task holds all its rows.
+    total = F.when(F.count(size) == F.count(F.lit(1)), F.sum(size))
+    for party in ("retailer", "wholesaler"):
+        sums = snapshots.dropDuplicates().groupBy(f"{party}_id", "period").agg(total.alias(f"{party}_total"))
+        df = df.join(sums.where(F.col(f"{party}_total") > floor), [f"{party}_id", "period"])
+    return df.select(*snapshots.columns, "retailer_total", "wholesaler_total")
 
 
 def material_pairs_view(snapshots: DataFrame, kind: str) -> DataFrame:

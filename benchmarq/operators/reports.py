@@ -46,15 +46,16 @@ def charges_by_group(panels: DataFrame, by_party: bool) -> DataFrame:
     )
 
 
-def charge_matrix(rows: DataFrame, by_party: bool) -> DataFrame:
-    """Standard by month charges, zero-filled over the standards and months
-    present per family (and party), with a 'Total' standard per month."""
+def charge_matrix(rows: DataFrame, by_party: bool, months: DataFrame | None = None) -> DataFrame:
+    """Standard by month charges, zero-filled, with a 'Total' standard per month.
+    ``months`` (family, period) lists the months to show; by default those with a row."""
     party = F.col("party_id") if by_party else F.lit(None).cast("string")
     cells = rows.groupBy("family", party.alias("party_id"), "standard", "period").agg(
         F.sum("charges").alias("charges")).withColumn("pk", F.coalesce(F.col("party_id"), F.lit("")))
     standards = cells.select("family", "pk", "party_id", "standard").distinct()
-    months = cells.select("family", "pk", "period").distinct()
-    grid = standards.join(months, ["family", "pk"])
+    if months is None:
+        months = cells.select("family", "period").distinct()
+    grid = standards.join(months, "family")
     filled = grid.join(cells.select("family", "pk", "standard", "period", "charges"),
                        ["family", "pk", "standard", "period"], "left").select(
         "family", "party_id", "standard", "period",
@@ -85,10 +86,11 @@ def group_performance_trend(panel: DataFrame) -> DataFrame:
 
 def standard_performance_matrix(panel: DataFrame) -> DataFrame:
     """Pooled market rate per standard and month, for the trailing year from
-    each family's latest month."""
+    each family's latest month. Rows are aggregated before the latest month is found,
+    so the window only sees one row per standard and month."""
+    rates = panel.groupBy("family", "standard", "period").agg(pooled_rate().alias("rate"))
     latest = F.max("period").over(Window.partitionBy("family"))
-    recent = panel.withColumn("latest", latest).where(F.col("period") >= F.add_months("latest", -11))
-    return recent.groupBy("family", "standard", "period").agg(pooled_rate().alias("rate"))
+    return rates.withColumn("latest", latest).where(F.col("period") >= F.add_months("latest", -11)).drop("latest")
 
 
 def market_metric_matrix(summaries: DataFrame, as_of: _dt.date, end=None) -> DataFrame:

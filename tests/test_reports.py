@@ -82,3 +82,22 @@ def test_market_bundle_counts_match_the_queries(spark, sf001, tmp_path):
                       ("plan_status_trend", reports.plan_status_trend),
                       ("leaderboard", league.leaderboard)):
         assert got[name] == job(spark, sf001).count(), name
+
+
+def test_charge_matrix_shows_months_without_charges(spark):
+    rows = spark.createDataFrame([("MPS", "A-R", "MPS 1", dt.date(2026, 1, 1), Decimal("5.00"))],
+                                 "family string, party_id string, standard string, period date, charges decimal(18,2)")
+    months = spark.createDataFrame([("MPS", dt.date(2026, m, 1)) for m in (1, 2)], "family string, period date")
+    got = {(r.standard, r.period.month): r.charges for r in rp.charge_matrix(rows, False, months).collect()}
+    assert got == {("MPS 1", 1): 5, ("Total", 1): 5, ("MPS 1", 2): 0, ("Total", 2): 0}
+
+
+def test_performance_matrix_counts_from_the_latest_month_of_any_row(spark):
+    from benchmarq.operators import party
+
+    rows = [("OPS", "A-R", "OPS B1", "Completed", dt.date(2025, 1, 1), 10, 0.5),
+            ("OPS", "A-R", "OPS B1", "Completed", dt.date(2025, 12, 1), 10, 0.6),
+            ("OPS", "A-R", "OPS B1", "Completed", dt.date(2026, 1, 1), 0, None)]
+    panel = spark.createDataFrame(rows, "family string, party_id string, standard string, measure string, "
+                                        "period date, task_volume long, performance double")
+    assert [r.period for r in party.party_performance_matrix(panel).collect()] == [dt.date(2025, 12, 1)]
