@@ -153,3 +153,26 @@ def test_tool_calls(spark):
     got = {r.call_id: r for r in toolcalls.link_calls(calls, results, schemas).collect()}
     assert [(i, got[i].level, got[i].problem and got[i].problem.split(":")[0]) for i in "abcdeg"] == [("a", 0, None), ("b", 1, None), ("c", None, "order"), ("d", None, "order"), ("e", 0, "arguments.x"), ("g", 0, "arguments")]
     assert got["b"].record == '{"arguments":{"a":"é","x":1},"id":"b","name":"f","result":"ok"}'
+
+
+def test_edited_lines_share_a_block():
+    import numpy as np
+    import pyarrow as pa
+
+    from benchmarq.llm.words import texts
+
+    pick = random.Random(2)
+    known = ["".join(pick.choices("abcdefghijklmnop", k=5)) for _ in range(5000)]  # made-up words, some far more common
+    some = lambda n: pick.choices(known, [1 / k for k in range(1, 5001)], k=n)
+    pairs = []
+    for n in (15, 30, 60, 130) * 50:
+        line = some(n)
+        edited = list(line)
+        for at in pick.sample(range(n), n // 10):
+            edited[at] = some(1)[0]
+        pairs += [" ".join(line), " ".join(edited)]
+    (x,) = texts(pa.array(["\n".join(pairs)]))
+    hashes, _, _, first = lines._lines(x)
+    keys, bounds = lines.block_keys(hashes, first, 80)
+    held = [set(k.tolist()) for k in np.split(keys, bounds[1:-1])]
+    assert sum(bool(a & b) for a, b in zip(held[::2], held[1::2])) >= 0.9 * len(held) / 2
