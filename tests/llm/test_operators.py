@@ -155,6 +155,22 @@ def test_tool_calls(spark):
     assert got["b"].record == '{"arguments":{"a":"é","x":1},"id":"b","name":"f","result":"ok"}'
 
 
+def test_edits():
+    import numpy as np
+
+    pick = random.Random(3)
+    for _ in range(500):
+        a, b = ([pick.randrange(3) for _ in range(pick.randrange(9))] for _ in range(2))
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        assert lines.edits(np.array(a, int), np.array(b, int)) == row[-1]
+        for most in range(5):
+            assert lines.edits(np.array(a, int), np.array(b, int), most) == min(row[-1], most + 1)
+
+
 def test_edited_lines_share_a_block():
     import numpy as np
     import pyarrow as pa
