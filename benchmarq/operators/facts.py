@@ -54,10 +54,3 @@ def current_mps_facts(raw: DataFrame) -> DataFrame:
 
 def current_ops_facts(raw: DataFrame) -> DataFrame:
     return current_facts(raw, OPS_VALUE_COLUMNS)
-
-
-def merge_into_current(current: DataFrame, loads: DataFrame, value_columns) -> DataFrame:
-    """Upsert new loads into an existing current table: the union of both is made
-    current again, so replaying a load that was already merged changes nothing."""
-    cols = [*KEY, *value_columns, "loaded_at"]
-    return current_facts(current.select(*cols).unionByName(loads.select(*cols)), value_columns)

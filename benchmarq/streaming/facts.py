@@ -12,7 +12,6 @@ batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from benchmarq.operators import facts
 
@@ -24,7 +23,7 @@ def _current_months(spark: SparkSession, target: str, months: DataFrame, schema:
         if "PATH_NOT_FOUND" in str(exc):
             return None
         raise
-    return existing.join(months, "period", "left_semi")
+    return existing.join(months, existing["period"].eqNullSafe(months["period"]), "left_semi")
 
 
 def merge_batch(spark: SparkSession, loads: DataFrame, target: str, value_columns) -> None:
@@ -63,5 +62,4 @@ def start_current_facts(spark: SparkSession, source_dir: str, file_glob: str, sc
 
 def read_current(spark: SparkSession, target: str, value_columns) -> DataFrame:
     """The current table with its columns in the usual order."""
-    return spark.read.parquet(target).where(~F.col("period").isNull()).select(
-        *facts.KEY, *value_columns, "loaded_at")
+    return spark.read.parquet(target).select(*facts.KEY, *value_columns, "loaded_at")
