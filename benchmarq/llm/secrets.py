@@ -96,7 +96,8 @@ def find_secrets(documents: DataFrame, most: int = 4_000, least: float = 12.0) -
     strings). Places count code points; the end is exclusive. A random string that overlaps a match of a pattern
     is not given again. A null text counts as empty and has none. Other columns are ignored.
     """
-    table = F.lit(train(documents, most))
+    # one literal for the whole table, as a column for each number takes seconds to build
+    table = F.split(F.lit(",".join(map(repr, train(documents, most)))), ",").cast("array<double>")
 
     def score(value: Column) -> Column:
         start = F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("sum"))
