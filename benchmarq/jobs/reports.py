@@ -252,34 +252,35 @@ def party_scorecard(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
     return pt.party_scorecard(status, month)
 
 
-def action_history(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Recent and, for series needing attention, long action histories (MPS)."""
-    status, month = _status(spark, data_dir, as_of, ("MPS",))
+def action_history(spark: SparkSession, data_dir: str, as_of=None, families=("MPS",)) -> DataFrame:
+    """Recent and, for series needing attention, long action histories."""
+    status, month = _status(spark, data_dir, as_of, families)
     return pt.action_history(status, month)
 
 
-def commentary_history(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Analyst commentary under the same gate and cutoff as the action history (MPS)."""
-    status, month = _status(spark, data_dir, as_of, ("MPS",))
+def commentary_history(spark: SparkSession, data_dir: str, as_of=None, families=("MPS",)) -> DataFrame:
+    """Analyst commentary under the same gate and cutoff as the action history."""
+    status, month = _status(spark, data_dir, as_of, families)
     return pt.commentary_history(status, month)
 
 
-def plan_tracking(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Actual against planned performance of MPS series now in rectification."""
-    status, month = _status(spark, data_dir, as_of, ("MPS",))
+def plan_tracking(spark: SparkSession, data_dir: str, as_of=None, families=("MPS",)) -> DataFrame:
+    """Actual against planned performance of series now in rectification."""
+    status, month = _status(spark, data_dir, as_of, families)
     return pt.plan_tracking(status, month)
 
 
 def performance_series(spark: SparkSession, data_dir: str, start=rp.HISTORY_START, end=None,
-                       include_plan: bool = True) -> DataFrame:
-    """Long-form MPS chart data per series between ``start`` and ``end``."""
-    status, month = _status(spark, data_dir, end, ("MPS",))
+                       include_plan: bool = True, families=("MPS",)) -> DataFrame:
+    """Long-form chart data per series between ``start`` and ``end``."""
+    status, month = _status(spark, data_dir, end, families)
     return pt.performance_series(status.drop("family"), as_month(start), month, include_plan)
 
 
-def action_points(spark: SparkSession, data_dir: str, start=rp.HISTORY_START, end=None) -> DataFrame:
-    """MPS months in range with an action, and the rate at each."""
-    status, month = _status(spark, data_dir, end, ("MPS",))
+def action_points(spark: SparkSession, data_dir: str, start=rp.HISTORY_START, end=None,
+                  families=("MPS",)) -> DataFrame:
+    """Months in range with an action, and the rate at each."""
+    status, month = _status(spark, data_dir, end, families)
     return pt.action_points(status.drop("family"), as_month(start), month)
 
 

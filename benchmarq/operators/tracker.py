@@ -97,7 +97,7 @@ def plan_end_dates_by_family(plans: DataFrame) -> DataFrame:
 
 
 def clean_reviews(raw: DataFrame, review_keys, standards=None) -> DataFrame:
-    """Analyst reviews: month parsed, ids trimmed, action trimmed and lower case
+    """Analyst reviews: month parsed, broken encoding of free text repaired, ids trimmed, action trimmed and lower case
     (blank becomes NULL); one row per key keeping the greatest
     (action, rationale, commentary), NULL lowest."""
     df = raw.select(
@@ -106,8 +106,8 @@ def clean_reviews(raw: DataFrame, review_keys, standards=None) -> DataFrame:
         strip("standard").alias("standard"),
         strip("measure").alias("measure"),
         F.lower(blank_to_null("action")).alias("action"),
-        "rationale",
-        "commentary",
+        F.make_valid_utf8("rationale").alias("rationale"),
+        F.make_valid_utf8("commentary").alias("commentary"),
         "template_sent",
         "response_received",
     ).where(F.col("period").isNotNull())
@@ -139,7 +139,7 @@ def prior_actions(reviews: DataFrame, review_keys) -> DataFrame:
 # --- rules -----------------------------------------------------------------------
 
 def rolling_flags(panel: DataFrame, profile: TrackerProfile) -> DataFrame:
-    """T5-T8: 3- and 6-row below-peer flags, six-row deviation and mean bands,
+    """3- and 6-row below-peer flags, six-row deviation and mean bands,
     and 12-row flag counts. All windows share one partitioning and order."""
     w = series_window(profile.series_keys)
     below = F.col("below_peer").cast("int")
@@ -181,7 +181,7 @@ def rolling_flags(panel: DataFrame, profile: TrackerProfile) -> DataFrame:
 
 
 def plan_variance(df: DataFrame, profile: TrackerProfile) -> DataFrame:
-    """T3: gap to the planned rate and the plan status."""
+    """Gap to the planned rate and the plan status."""
     perf, planned = F.col("performance"), F.col("planned_perf")
     delta = perf - planned
     denom = planned + F.lit(profile.eps)
@@ -214,7 +214,8 @@ def plan_variance(df: DataFrame, profile: TrackerProfile) -> DataFrame:
 
 
 def rectification_state(df: DataFrame, profile: TrackerProfile) -> DataFrame:
-    """T4: review and plan state flags, three-valued like SQL."""
+    """Review and plan state flags, three-valued like SQL. Any text in
+    ``template_sent`` counts as sent, 'No' too."""
     action = F.col("prior_action")
     pending = ~is_blank("template_sent") & is_blank("response_received")
     under_review = action.isin(*REVIEW_ACTIONS)
@@ -271,7 +272,7 @@ BOOLEAN_COLUMNS_GENERIC = (
 
 
 def categorize(df: DataFrame, profile: TrackerProfile) -> DataFrame:
-    """T9: NULL booleans become false (only now, after the counts), then the
+    """NULL booleans become false (only now, after the counts), then the
     primary category and the first matching secondary category."""
     cols = BOOLEAN_COLUMNS_TYPED if profile.typed_plans else BOOLEAN_COLUMNS_GENERIC
     df = df.withColumns({c: F.coalesce(F.col(c), F.lit(False)) for c in cols})
@@ -311,7 +312,7 @@ def categorize(df: DataFrame, profile: TrackerProfile) -> DataFrame:
 
 def build_tracker(panel: DataFrame, plans: DataFrame, reviews: DataFrame,
                   profile: TrackerProfile, eligible=None) -> DataFrame:
-    """T1-T9 over every month of the panel (unfiltered, all columns).
+    """All tracker rules over every month of the panel (unfiltered, all columns).
 
     ``plans`` and ``reviews`` are the cleaned tables (``clean_plans``,
     ``clean_reviews`` with the profile's review keys). For the generic profile
@@ -356,7 +357,7 @@ def review_queue(tracker: DataFrame, as_of: _dt.date, profile: TrackerProfile,
 
 def merge_reviews(tracker: DataFrame, reviews: DataFrame, profile: TrackerProfile,
                   as_of: _dt.date | None = None) -> DataFrame:
-    """T13 and T14: the unfiltered tracker full outer joined to the same month's
+    """The unfiltered tracker full outer joined to the same month's
     reviews, with running action counts per series that never reset."""
     t = tracker.drop("action", "rationale", "commentary", "template_sent", "response_received")
     r = reviews.select(*profile.review_keys, "action", "rationale", "commentary",

@@ -101,3 +101,12 @@ def test_performance_matrix_counts_from_the_latest_month_of_any_row(spark):
     panel = spark.createDataFrame(rows, "family string, party_id string, standard string, measure string, "
                                         "period date, task_volume long, performance double")
     assert [r.period for r in party.party_performance_matrix(panel).collect()] == [dt.date(2025, 12, 1)]
+
+
+def test_histories_of_another_family(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    history = reports.action_history(spark, folder, families=("OPS",))
+    rows = history.groupBy("family", "party_id", "standard", "period").count().collect()
+    # both measures of a standard form one series
+    assert rows and all(r["family"] == "OPS" and r["count"] == 1 for r in rows)
+    assert reports.performance_series(spark, folder, families=("OPS",)).select("measure").distinct().count() == 2

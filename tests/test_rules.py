@@ -154,3 +154,21 @@ def test_queue_can_keep_every_month_with_a_run_date(spark):
     rows = queue.collect()
     assert {r.run_date for r in rows} == {run}
     assert {r.period for r in rows} == {month(3), month(4)}
+
+
+def test_reviews_repair_broken_encoding(spark):
+    row = [("P-R", "MPS 1", "Completed", "1/1/2020", "Watch", "plain", "plain", "Yes", "")]
+    raw = spark.createDataFrame(row, "party_id string, standard string, measure string, period string, action string, "
+                                     "rationale string, commentary string, template_sent string, response_received string")
+    # deliberately corrupted text: a byte that no UTF-8 text holds
+    broken = raw.withColumn("commentary", F.expr("cast(X'61FF62' as string)"))
+    got = tr.clean_reviews(broken, MPS.review_keys).first()
+    assert (got.rationale, got.commentary) == ("plain", "a\ufffdb")
+
+
+@pytest.mark.parametrize("sent, response, pending", [("Yes", "", True), ("No", None, True), ("", "", False), ("Yes", "Yes", False)])
+def test_any_sent_mark_without_response_is_pending(spark, sent, response, pending):
+    row = [("tbd", sent, response, None, month(1), None)]
+    df = spark.createDataFrame(row, "prior_action string, template_sent string, response_received string, "
+                                    "plan_end date, period date, rectification_type string")
+    assert tr.rectification_state(df, MPS).first().pending is pending
