@@ -106,7 +106,9 @@ def test_lines(spark):
     texts = [line, f"short\n{line.upper()}!\nshort", f"{line}\nnew words stand in this line only", None, ""]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.text for r in lines.remove_repeated_lines(documents).collect()}
-    assert got == {0: line, 1: "short\nshort", 2: "new words stand in this line only", 3: None, 4: ""}
+    assert got == {0: line, 1: "short", 2: "new words stand in this line only", 3: None, 4: ""}
+    short = spark.createDataFrame([(0, "read more\n\n--\n)"), (1, "Read more\n\nread less\n--"), (2, "--\nread more\nend")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in lines.remove_repeated_lines(short).collect()} == {0: "read more\n\n--\n)", 1: "\nread less", 2: "end"}
     import numpy as np
 
     assert lines.edits(np.array([1, 2, 3, 4]), np.array([2, 3, 5, 4, 6])) == 3
