@@ -194,3 +194,50 @@ def test_edited_lines_share_a_block():
     keys, bounds = lines.block_keys(hashes, first, 80)
     held = [set(k.tolist()) for k in np.split(keys, bounds[1:-1])]
     assert sum(bool(a & b) for a, b in zip(held[::2], held[1::2])) >= 0.9 * len(held) / 2
+
+
+def test_all_edited_lines_are_compared():
+    import numpy as np
+    import pyarrow as pa
+
+    from benchmarq.llm.words import texts
+
+    pick = random.Random(4)
+    known = ["".join(pick.choices("abcdefghijklmnop", k=3)) for _ in range(300)]  # made-up words
+    pairs = []
+    for n in (5, 6, 7, 8, 9, 10, 12, 15, 20, 40) * 100:
+        line = pick.choices(known, k=n)
+        edited = list(line)
+        for _ in range(n // 5):  # as many as 80 % allow: replaced or removed
+            at = pick.randrange(len(edited))
+            edited[at : at + 1] = pick.choices(known, k=pick.randrange(2))
+        pairs += [" ".join(line), " ".join(edited)]
+    (x,) = texts(pa.array(["\n".join(pairs)]))
+    hashes, _, _, first = lines._lines(x)
+    for counts in (None, np.arange(1 << lines.BUCKET_BITS) % 1000):
+        keys, bounds = lines.block_keys(hashes, first, 80, counts)
+        held = [set(k.tolist()) for k in np.split(keys, bounds[1:-1])]
+        assert all(a & b for a, b in zip(held[::2], held[1::2]))
+
+
+def test_nearly_equal_lines_match_brute_force(spark):
+    import numpy as np
+
+    pick = random.Random(6)
+    known = ["".join(pick.choices("abcdefghijklmnop", k=3)) for _ in range(60)]  # made-up words
+    made = []
+    for n in (5, 6, 8, 10, 15, 25) * 12:
+        made.append(pick.choices(known, k=n))
+        edited = list(made[-1])
+        for at in pick.sample(range(n), n // 5):
+            edited[at] = pick.choice(known)
+        made.append(edited)
+    pick.shuffle(made)
+    code, group = {w: i for i, w in enumerate(known)}, list(range(len(made)))
+    for j, b in enumerate(made):
+        for i, a in enumerate(made[:j]):
+            if 5 * lines.edits(np.array([code[w] for w in a]), np.array([code[w] for w in b])) <= max(len(a), len(b)):
+                group = [group[i] if g == group[j] else g for g in group]
+    wanted = {i for i, g in enumerate(group) if i != group.index(g)}
+    documents = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(made)], "doc_id long, text string")
+    assert {r.doc_id for r in lines.repeated_lines(documents).collect()} == wanted and len(wanted) >= 72
