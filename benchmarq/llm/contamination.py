@@ -22,6 +22,8 @@ from benchmarq.llm.words import RollingHash, texts, windows_inside, words
 GRAM = 3
 BLOCK_WORDS = 1_000_000  # of test items that are sent to all tasks at once
 MATCH, CHANGE, GAP = 2, -1, -1
+SEED_VALUES = VALUES.copy()  # a copy with other numbers is aligned too, but they count as changed
+SEED_VALUES[48:58] = VALUES[48]
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
@@ -45,10 +47,10 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
-def _item_words(items: list[tuple[int, str]]) -> tuple[np.ndarray, np.ndarray]:
+def _item_words(items: list[tuple[int, str]], values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     parts, bounds = [], [np.zeros(1, np.int64)]
     for x in texts(pa.array([text for _, text in items], pa.string())):
-        found = words(x, VALUES)
+        found = words(x, values)
         parts.append(found.hashes)
         bounds.append(found.bounds[1:] + bounds[-1][-1])
     return np.concatenate(parts or [np.zeros(0, np.uint64)]), np.concatenate(bounds)
@@ -65,15 +67,15 @@ def _among(sorted_values: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 def _found(documents: DataFrame, items: list[tuple[int, str]], least: int) -> DataFrame:
     spark = documents.sparkSession
-    hashes, bounds = _item_words(items)
+    hashes, bounds = _item_words(items, VALUES)
     starts = windows_inside(bounds, GRAM)
-    grams = RollingHash(hashes).windows(GRAM)[starts] if len(starts) else np.zeros(0, np.uint64)
+    grams = RollingHash(_item_words(items, SEED_VALUES)[0]).windows(GRAM)[starts] if len(starts) else np.zeros(0, np.uint64)
     wanted = spark.sparkContext.broadcast(np.unique(grams))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for x in texts(batch.column(1)):
-                found = words(x, VALUES)
+                found = words(x, SEED_VALUES)
                 all_grams = RollingHash(found.hashes).windows(GRAM)[windows_inside(found.bounds, GRAM)]
                 gram, n = np.unique(all_grams[_among(wanted.value, all_grams)], return_counts=True)
                 yield pa.record_batch({"gram": gram.view(np.int64), "n": n})
@@ -95,10 +97,13 @@ def _found(documents: DataFrame, items: list[tuple[int, str]], least: int) -> Da
         for batch in batches:
             ids, rows = batch.column(0).to_numpy(), []
             for x in texts(batch.column(1)):
-                found = words(x, VALUES)
+                found = words(x, SEED_VALUES)
                 at = windows_inside(found.bounds, GRAM)
                 here = RollingHash(found.hashes).windows(GRAM)[at]
                 hits = _among(gram, here)
+                if not len(hits):
+                    continue
+                own_words = RollingHash(VALUES[x.data]).of(found.starts, found.ends)
                 low, high = np.searchsorted(gram, here[hits]), np.searchsorted(gram, here[hits], "right")
                 document = np.searchsorted(found.bounds, at[hits], "right") - 1
                 tried: dict[tuple[int, int], list[int]] = defaultdict(list)
@@ -112,7 +117,7 @@ def _found(documents: DataFrame, items: list[tuple[int, str]], least: int) -> Da
                             continue
                         tried[i, k].append(from_here)
                         first, last = max(int(found.bounds[i]), from_here - 2 * room), min(int(found.bounds[i + 1]), from_here + len(own) + 2 * room)
-                        score, start, end = align(own, found.hashes[first:last])
+                        score, start, end = align(own, own_words[first:last])
                         if 100 * score >= least * MATCH * len(own) and score > best.get((i, k), (0,))[0]:
                             offset = first - int(found.bounds[i])
                             best[i, k] = score, offset + start, offset + end
@@ -133,7 +138,7 @@ def find_test_items(documents: DataFrame, benchmark: DataFrame, least: int = 50)
 
     benchmark has item_id and text. The score is the alignment's share of a full copy's; only those of least %
     or more are returned, the best place for each document and item. start and end count the document's words.
-    Case, digits' values and trailing punctuation don't matter. Null or empty texts and items of fewer words than a
+    Case and trailing punctuation don't matter. Null or empty texts and items of fewer words than a
     gram match nothing. Test items go to all tasks in blocks of bounded size, each with a pass of its own.
     """
     documents = only(documents)

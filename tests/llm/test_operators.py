@@ -109,6 +109,8 @@ def test_lines(spark):
     assert got == {0: line, 1: "short", 2: "new words stand in this line only", 3: None, 4: ""}
     short = spark.createDataFrame([(0, "read more\n\n--\n)"), (1, "Read more\n\nread less\n--"), (2, "--\nread more\nend")], "doc_id long, text string")
     assert {r.doc_id: r.text for r in lines.remove_repeated_lines(short).collect()} == {0: "read more\n\n--\n)", 1: "\nread less", 2: "end"}
+    table = spark.createDataFrame([(0, "12 34 56 78 90"), (1, "98 76 54 32 10"), (2, "12 34 56 78 91")], "doc_id long, text string")
+    assert [r.doc_id for r in lines.repeated_lines(table).collect()] == [2]
     import numpy as np
 
     assert lines.edits(np.array([1, 2, 3, 4]), np.array([2, 3, 5, 4, 6])) == 3
@@ -122,6 +124,9 @@ def test_contamination(spark, documents):
     got = {(r.doc_id, r.item_id): (r.score, r.start, r.end) for r in contamination.find_test_items(documents.unionAll(more), benchmark).collect()}
     assert set(got) == {(50, 1), (51, 1)} and got[50, 1] == (1.0, 2, 20) and got[51, 1][0] > 0.7
     assert contamination.find_test_items(documents, benchmark.limit(0)).count() == 0
+    sums = spark.createDataFrame([(0, "add 12 34 56 and 78 now"), (1, "add 98 76 54 and 32 now"), (2, "add 12 34 56 and 79 now")], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in contamination.find_test_items(sums, sums.where("doc_id = 0").withColumnRenamed("doc_id", "item_id")).collect()}
+    assert got == {0: 1.0, 2: 11 / 14}
 
 
 def test_tokens(documents):
