@@ -1,7 +1,7 @@
 """Test items in training documents, also edited ones.
 
-The rarest n-grams of every test item are its seeds. A document that holds a seed is aligned with the item around
-that place by the Smith-Waterman method, which allows changed, missing and added words.
+All n-grams of a test item are its seeds. A document that holds a seed, and enough of the item's words around it, is
+aligned with the item there by the Smith-Waterman method, which allows changed, missing and added words.
 """
 
 from __future__ import annotations
@@ -70,26 +70,8 @@ def _found(documents: DataFrame, items: list[tuple[int, str]], least: int) -> Da
     hashes, bounds = _item_words(items, VALUES)
     starts = windows_inside(bounds, GRAM)
     grams = RollingHash(_item_words(items, SEED_VALUES)[0]).windows(GRAM)[starts] if len(starts) else np.zeros(0, np.uint64)
-    wanted = spark.sparkContext.broadcast(np.unique(grams))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for x in texts(batch.column(1)):
-                found = words(x, SEED_VALUES)
-                all_grams = RollingHash(found.hashes).windows(GRAM)[windows_inside(found.bounds, GRAM)]
-                gram, n = np.unique(all_grams[_among(wanted.value, all_grams)], return_counts=True)
-                yield pa.record_batch({"gram": gram.view(np.int64), "n": n})
-
-    seen = defaultdict(int)
-    if len(grams):
-        for row in documents.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).collect():
-            seen[row["gram"]] = row["n"]
-    often = np.array([seen[g] for g in grams.view(np.int64).tolist()], np.int64)
     owner = np.searchsorted(bounds, starts, "right") - 1
-    by = np.lexsort((often, owner))
-    rank = np.arange(len(by)) - np.searchsorted(owner[by], owner[by])
-    seeds = by[2 * rank < np.bincount(owner, minlength=len(items))[owner[by]]]  # each item's rarer half
-    seeds = seeds[np.argsort(grams[seeds], kind="stable")]
+    seeds = np.argsort(grams, kind="stable")
     held = spark.sparkContext.broadcast((grams[seeds], owner[seeds], starts[seeds] - bounds[owner[seeds]], hashes, bounds, np.array([i for i, _ in items], np.int64)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,6 +99,8 @@ def _found(documents: DataFrame, items: list[tuple[int, str]], least: int) -> Da
                             continue
                         tried[i, k].append(from_here)
                         first, last = max(int(found.bounds[i]), from_here - 2 * room), min(int(found.bounds[i + 1]), from_here + len(own) + 2 * room)
+                        if 100 * np.isin(own, own_words[first:last]).sum() < least * len(own):
+                            continue  # too few words for the score
                         score, start, end = align(own, own_words[first:last])
                         if 100 * score >= least * MATCH * len(own) and score > best.get((i, k), (0,))[0]:
                             offset = first - int(found.bounds[i])

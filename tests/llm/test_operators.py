@@ -127,6 +127,11 @@ def test_contamination(spark, documents):
     sums = spark.createDataFrame([(0, "add 12 34 56 and 78 now"), (1, "add 98 76 54 and 32 now"), (2, "add 12 34 56 and 79 now")], "doc_id long, text string")
     got = {r.doc_id: r.score for r in contamination.find_test_items(sums, sums.where("doc_id = 0").withColumnRenamed("doc_id", "item_id")).collect()}
     assert got == {0: 1.0, 2: 11 / 14}
+    words = "when did the old mill by the river stop grinding corn for all of the villages".split()
+    edited = [f"not{w}" if i in (2, 5, 8) else w for i, w in enumerate(words)]
+    changed = spark.createDataFrame([(0, " ".join(edited))], "doc_id long, text string")
+    (found,) = contamination.find_test_items(changed, spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")).collect()
+    assert found.score == 23 / 32
 
 
 def test_tokens(documents):
