@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benchmarq.llm import contamination, jaccard, lines, packing, passages, quality, repeats, secrets, tokencount
+from benchmarq.llm import classifier, contamination, jaccard, lines, packing, passages, quality, repeats, secrets, tokencount
 from benchmarq.llm.tables import staged
 
 
@@ -75,3 +75,24 @@ def removed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold test items, with the items and how much of each."""
     return contamination.find_test_items(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned from four fifths of the labels; held_out marks the documents of
+    the other fifth."""
+    documents, labels = _documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    weights = classifier.train(documents, labels.where(~held_out).select("doc_id", F.col("quality").alias("label")))
+    scores = classifier.score(documents, weights)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def repetition_digest(found: DataFrame) -> DataFrame:
+    """Each document's repetitions in short: how many, the one with most periods, and hashes of all and of the text left.
+
+    found: see repetitions.find_repetitions. Of equally often repeated runs the first counts, then the shortest period."""
+    most = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, x: F.when(x["length"] * best["period"] > best["length"] * x["period"], x).otherwise(best))
+    written = F.array_join(F.transform("runs", lambda x: F.concat(F.concat_ws(",", x["start"], x["length"], x["period"]), F.lit("\n"))), "")
+    rows = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), most.alias("best"), F.sha2(written, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+    times = F.expr("1000 * best.length div best.period").alias("exponent_milli")
+    return rows.select("doc_id", "n_runs", "best.start", "best.length", "best.period", times, "runs_sha256", "collapsed_sha256")
