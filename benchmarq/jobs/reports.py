@@ -209,6 +209,20 @@ def plan_status_trend(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
 
 # --- party report -------------------------------------------------------------------
 
+def write_by_party(df: DataFrame, who: DataFrame, path: str, always: str) -> DataFrame:
+    """Write the rows of the parties in ``who``, one folder each, and read them back. ``always`` is a column that no
+    row has empty. Folders of other parties stay as they are."""
+    rows = df.join(who, "party_id", "left_semi")
+    # Dynamic overwrite replaces only the folders of the parties written now. A party without
+    # rows gets one with nothing in it, so that its older rows are replaced too.
+    none = who.select("party_id").distinct().join(rows, "party_id", "left_anti")
+    rows = rows.unionByName(none, allowMissingColumns=True)
+    (rows.hint("rebalance", "party_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("party_id").parquet(path))
+    held = df.sparkSession.read.schema(rows.schema).parquet(path).where(F.col(always).isNotNull())
+    return held.join(who, "party_id", "left_semi")
+
+
 def party_report_slices(spark: SparkSession, data_dir: str, as_of=None, include=None, exclude=(),
                         out: str | None = None) -> DataFrame:
     """Panel history, reporting-month status and league rows of every roster
@@ -220,17 +234,8 @@ def party_report_slices(spark: SparkSession, data_dir: str, as_of=None, include=
     league = family_league(spark, data_dir, "MPS").where(F.col("period") == F.lit(month))
     who = pt.roster(panel, include, exclude)
     folder = output_folder(spark, out, "party_report_slices")
-    written = {}
-    for name, df in (("panel", panel), ("status", status), ("league", league)):
-        rows = df.join(who, "party_id", "left_semi")
-        # Dynamic overwrite replaces only the folders of the parties written now. A party without
-        # rows gets one row without a period, so that its older rows are replaced too.
-        none = who.select("party_id").distinct().join(rows, "party_id", "left_anti")
-        rows = rows.unionByName(none, allowMissingColumns=True)
-        (rows.hint("rebalance", "party_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("party_id").parquet(f"{folder}/{name}"))
-        held = spark.read.schema(rows.schema).parquet(f"{folder}/{name}").where(F.col("period").isNotNull())
-        written[name] = held.join(who, "party_id", "left_semi")
+    written = {name: write_by_party(df, who, f"{folder}/{name}", "period")
+               for name, df in (("panel", panel), ("status", status), ("league", league))}
     return pt.slice_counts(who, written)
 
 

@@ -16,6 +16,7 @@ from benchmarq.jobs.common import resolve_as_of, tables
 from benchmarq.jobs.market import api_monthly_panel, mps_monthly_panel, ops_monthly_panel
 from benchmarq.operators import tracker as tr
 from benchmarq.plans.profiles import API, GENERIC, MPS, OPS, TrackerProfile, family_of_standard
+from benchmarq.sources.files import write_csv_table
 
 PROFILES = {"MPS": MPS, "OPS": OPS, "API": API, "GENERIC": GENERIC}
 
@@ -141,15 +142,8 @@ def write_review_queue(queue: DataFrame, path: str, family: str) -> None:
     """Write a queue as headed CSV partitioned by family and month. Only the
     months present in ``queue`` are replaced, so a rerun for one month leaves
     the others in place."""
-    (
-        queue.withColumns({"family": F.lit(family), "month": F.date_format("period", "yyyy-MM")})
-        .hint("rebalance", "family", "month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("header", True)
-        .partitionBy("family", "month")
-        .csv(path)
-    )
+    months = queue.withColumns({"family": F.lit(family), "month": F.date_format("period", "yyyy-MM")})
+    write_csv_table(months.hint("rebalance", "family", "month"), path, ("family", "month"))
 
 
 # --- reference SQL --------------------------------------------------------------

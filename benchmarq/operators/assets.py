@@ -227,14 +227,13 @@ def size_change_band(now: Column, before: Column, labels, other) -> Column:
 def movement_quadrant(rate: Column, change: Column, benchmark, margin: float = 0.025) -> Column:
     """Position against the benchmark plus margin and zero change: low and
     falling Leading, high and falling Improving, low and rising At risk, high
-    and rising Declining. High and rising are strict."""
-    high = rate > F.lit(benchmark + margin) if benchmark is not None else F.lit(None).cast("boolean")
-    rising = change > 0
+    and rising Declining. A point on either line has no quadrant."""
+    line = F.lit(None if benchmark is None else benchmark + margin).cast("double")
     return (
-        F.when(high & rising, F.lit("Declining"))
-        .when(high & ~rising, F.lit("Improving"))
-        .when(~high & rising, F.lit("At risk"))
-        .when(~high & ~rising, F.lit("Leading"))
+        F.when((rate > line) & (change > 0), F.lit("Declining"))
+        .when((rate > line) & (change < 0), F.lit("Improving"))
+        .when((rate < line) & (change > 0), F.lit("At risk"))
+        .when((rate < line) & (change < 0), F.lit("Leading"))
     )
 
 
@@ -321,3 +320,47 @@ def movement(level: str, latest_rows: DataFrame, material: DataFrame, parties: D
         entity_id = F.concat(F.col("retailer_id"), F.lit(" + "), F.col("wholesaler_id"))
         entity_name = F.concat(F.col("rname"), F.lit(" + "), F.col("wname"))
     return df.withColumns({"level": F.lit(level), "entity_id": entity_id, "entity_name": entity_name})
+
+
+PAIR = ("retailer_id", "wholesaler_id")
+
+
+def entity_history(rows: DataFrame, size: str, numerator: str) -> DataFrame:
+    """Monthly sums of every retailer, wholesaler and pair in one aggregate:
+    level, retailer_id, wholesaler_id (NULL where the level has none), period,
+    size and num. One NULL value makes a sum NULL."""
+    sets = [["retailer_id", "period"], ["wholesaler_id", "period"], [*PAIR, "period"]]
+    sums = rows.groupingSets(sets, *PAIR, "period").agg(
+        strict_sum(size).alias("size"), strict_sum(numerator).alias("num"), F.grouping_id().alias("g"))
+    # the bits of g mark the columns a set leaves out
+    level = F.when(F.col("g") == 0, "pair").when(F.col("g") == 2, "retailer").otherwise("wholesaler")
+    return sums.select(level.alias("level"), *PAIR, "period", "size", "num")
+
+
+def movement_history(now: DataFrame, earlier: DataFrame, parties: DataFrame) -> DataFrame:
+    """Every month's figures of each entity beside those of exactly 1 and 12
+    calendar months before.
+
+    ``now`` and ``earlier`` are as from ``entity_history``. Earlier figures are
+    moved forward to the months that look back on them, so one aggregate brings
+    all three together, whatever the number of months. Rows without a rate 12
+    months earlier are dropped."""
+    key = ["level", *PAIR, "period"]
+    none = [F.lit(None).cast("double").alias(c) for c in ("b1_rate", "b12_rate", "b12_size")]
+    current = now.select(*key, "size", "num", F.lit(True).alias("present"), *none)
+    rate = pooled(F.col("num"), F.col("size"))
+    ahead = lambda months, *values: F.struct(F.add_months("period", months).alias("period"), *values)
+    moved = F.inline(F.array(
+        ahead(1, rate.alias("b1_rate"), none[1], none[2]),
+        ahead(12, none[0], rate.alias("b12_rate"), F.col("size").cast("double").alias("b12_size")),
+    ))
+    past = earlier.select("level", *PAIR, moved)
+    values = ("size", "num", "present", "b1_rate", "b12_rate", "b12_size")
+    both = current.unionByName(past, allowMissingColumns=True).groupBy(*key).agg(*(F.max(c).alias(c) for c in values))
+    df = both.where("present and b12_rate is not null").withColumn("rate", rate)
+    names = party_names(parties)
+    for role in ("retailer", "wholesaler"):
+        df = df.join(names.select(F.col("party_id").alias(f"{role}_id"), F.col("name").alias(f"{role}_name")), f"{role}_id", "left")
+    text = lambda c: F.when(F.col("level") == "pair", F.concat(f"retailer_{c}", F.lit(" + "), f"wholesaler_{c}")).otherwise(
+        F.coalesce(f"retailer_{c}", f"wholesaler_{c}"))
+    return df.withColumns({"entity_id": text("id"), "entity_name": text("name")})

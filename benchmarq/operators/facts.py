@@ -34,17 +34,20 @@ def normalize_keys(raw: DataFrame) -> DataFrame:
     )
 
 
-def current_facts(raw: DataFrame, value_columns) -> DataFrame:
-    """One current row per month, party and standard (latest load wins)."""
+def current_facts(raw: DataFrame, value_columns, first: bool = False) -> DataFrame:
+    """One current row per month, party and standard (latest load wins; with
+    ``first`` the earliest one, as first reported)."""
     df = normalize_keys(raw)
+    turn = -F.unix_micros("loaded_at") if first else F.col("loaded_at")
     ranked = F.struct(
-        F.col("loaded_at").alias("loaded_at"),
+        turn.alias("turn"),
         *[F.col(c).alias(c) for c in value_columns],
     )
     return (
         df.groupBy(*KEY)
-        .agg(F.max(ranked).alias("w"))
-        .select(*KEY, *[F.col(f"w.{c}").alias(c) for c in value_columns], F.col("w.loaded_at").alias("loaded_at"))
+        .agg(F.max(ranked).alias("w"), F.min("loaded_at").alias("earliest"))
+        .select(*KEY, *[F.col(f"w.{c}").alias(c) for c in value_columns],
+                (F.col("earliest") if first else F.col("w.turn")).alias("loaded_at"))
     )
 
 
