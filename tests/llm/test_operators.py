@@ -251,3 +251,17 @@ def test_nearly_equal_lines_match_brute_force(spark):
     wanted = {i for i, g in enumerate(group) if i != group.index(g)}
     documents = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(made)], "doc_id long, text string")
     assert {r.doc_id for r in lines.repeated_lines(documents).collect()} == wanted and len(wanted) >= 72
+
+
+def test_many_near_copies_of_a_line(spark):
+    """More lines of one kind than a block screens or compares at once, and a line that only shares a few words."""
+    pick = random.Random(8)
+    line = [f"w{k}" for k in range(60)]  # made-up words
+    rows = []
+    for i in range(3000):
+        edited = list(line)
+        edited[pick.randrange(60)] = f"x{i}"
+        rows.append((i, " ".join(edited)))
+    rows.append((5000, " ".join(line[:30] + [f"y{k}" for k in range(30)])))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in lines.repeated_lines(documents).collect()) == list(range(1, 3000))
