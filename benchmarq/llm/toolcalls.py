@@ -7,6 +7,7 @@ more than the highest level among those.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -49,6 +50,17 @@ def problem(value: object, schema: dict, at: str = "arguments") -> str | None:
     return None
 
 
+def parsed(text: str) -> object:
+    """The value of a JSON text; ValueError for numbers beyond the range of doubles, which JSON cannot write back."""
+
+    def finite(number: str) -> float:
+        if not math.isfinite(float(number)):
+            raise ValueError(f"no finite number: {number}")
+        return float(number)
+
+    return json.loads(text, parse_float=finite, parse_constant=finite)
+
+
 def canonical(value: object) -> str:
     """JSON with sorted keys, no spaces, and characters as they are."""
     return json.dumps(value, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
@@ -92,13 +104,16 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> Data
             for row in batch.to_pylist():
                 record = {"id": row["call_id"], "name": row["name"], "result": row["content"]}
                 try:
-                    record["arguments"] = json.loads(row["arguments"] or "null")
+                    record["arguments"] = parsed(row["arguments"] or "null")
                     wrong = "tool: unknown" if row["schema"] is None else problem(record["arguments"], json.loads(row["schema"]))
-                except ValueError:
-                    record["arguments"], wrong = row["arguments"], "arguments: not JSON"
+                    written = canonical(record)
+                except (ValueError, RecursionError) as error:
+                    deep = isinstance(error, RecursionError)
+                    record["arguments"], wrong = row["arguments"], "arguments: nested too deeply" if deep else "arguments: not JSON"
+                    written = canonical(record)
                 wrong = wrong or (None if row["answered"] else "result: missing")
                 problems.append(wrong or (None if row["level"] is not None else "order: needs a call that never ends"))
-                records.append(canonical(record))
+                records.append(written)
             yield pa.record_batch([*(batch.column(k) for k in ("conv_id", "call_id", "level", "turn")), pa.array(problems, pa.string()), pa.array(records, pa.string())], names=["conv_id", "call_id", "level", "turn", "problem", "record"])
 
     kinds = {k: asked.schema[k].dataType.simpleString() for k in ("conv_id", "call_id", "turn")}

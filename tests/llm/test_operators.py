@@ -265,3 +265,14 @@ def test_many_near_copies_of_a_line(spark):
     rows.append((5000, " ".join(line[:30] + [f"y{k}" for k in range(30)])))
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(r.doc_id for r in lines.repeated_lines(documents).collect()) == list(range(1, 3000))
+
+
+def test_odd_arguments_concern_their_call_alone(spark):
+    # made-up calls
+    odd = {"a": "1e999", "b": "[" * 100_000 + "]" * 100_000, "c": "NaN", "d": "2.50"}
+    calls = spark.createDataFrame([("v", i, 1, "f", text, None) for i, text in odd.items()], "conv_id string, call_id string, turn int, name string, arguments string, needs array<string>")
+    results = spark.createDataFrame([("v", i, 9, "ok") for i in odd], "conv_id string, call_id string, turn int, content string")
+    schemas = spark.createDataFrame([("f", '{"type": "number"}')], "name string, schema string")
+    got = {r.call_id: r for r in toolcalls.link_calls(calls, results, schemas).collect()}
+    assert {i: r.problem for i, r in got.items()} == {"a": "arguments: not JSON", "b": "arguments: nested too deeply", "c": "arguments: not JSON", "d": None}
+    assert json.loads(got["b"].record)["arguments"] == odd["b"] and got["d"].record == '{"arguments":2.5,"id":"d","name":"f","result":"ok"}'
