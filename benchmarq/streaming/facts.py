@@ -12,18 +12,22 @@ batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from benchmarq.functions.periods import month_start
 from benchmarq.operators import facts
 
 
-def _current_months(spark: SparkSession, target: str, months: DataFrame, schema: str) -> DataFrame | None:
+def _current_months(spark: SparkSession, target: str, months: list, schema: str) -> DataFrame | None:
     try:
         existing = spark.read.schema(schema).parquet(target)
     except Exception as exc:  # the target does not exist before the first batch
         if "PATH_NOT_FOUND" in str(exc):
             return None
         raise
-    return existing.join(months, existing["period"].eqNullSafe(months["period"]), "left_semi")
+    # As literals the months choose the folders to read.
+    held = F.col("period").isin([m for m in months if m is not None])
+    return existing.where(held | F.col("period").isNull() if None in months else held)
 
 
 def merge_batch(spark: SparkSession, loads: DataFrame, target: str, value_columns) -> None:
@@ -32,7 +36,7 @@ def merge_batch(spark: SparkSession, loads: DataFrame, target: str, value_column
     incoming = facts.current_facts(loads, value_columns)
     cols = [*facts.KEY, *value_columns, "loaded_at"]
     incoming = incoming.select(*cols)
-    months = incoming.select("period").distinct()
+    months = [row["period"] for row in loads.select(month_start("period").alias("period")).distinct().collect()]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in incoming.schema.fields)
     existing = _current_months(spark, target, months, schema)
     merged = incoming if existing is None else facts.current_facts(
@@ -60,6 +64,7 @@ def start_current_facts(spark: SparkSession, source_dir: str, file_glob: str, sc
     )
 
 
-def read_current(spark: SparkSession, target: str, value_columns) -> DataFrame:
-    """The current table with its columns in the usual order."""
-    return spark.read.parquet(target).select(*facts.KEY, *value_columns, "loaded_at")
+def read_current(spark: SparkSession, target: str, value_columns, schema=None) -> DataFrame:
+    """The current table with its columns in the usual order. ``schema``, that of the raw loads, lets a table without
+    rows be read."""
+    return (spark.read.schema(schema) if schema else spark.read).parquet(target).select(*facts.KEY, *value_columns, "loaded_at")
