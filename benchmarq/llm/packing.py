@@ -116,7 +116,8 @@ def pack(documents: DataFrame, vocabulary: str, capacity: int = 4096, end_id: in
     end_id alone. vocabulary is the path of a vocabulary that splits texts at white space. Returns a row for
     each piece: doc_id, start, length, ids_crc32 (of the ids as little-endian unsigned 32-bit numbers),
     doc_tokens, sequence_id, offset. Pieces of a sequence lie end to end from 0. Only groups of about
-    GROUP_ROWS pieces are packed together, so that no task grows with the input. Other columns are ignored.
+    GROUP_ROWS pieces are packed together, so that no task grows with the input. Of equally long pieces the one with
+    the smallest doc_id and start is placed first. Repeated rows are packed each. Other columns are ignored.
     """
     cut = staged(pieces(only(documents), vocabulary, capacity, end_id))
     groups = max(1, round(cut.count() / GROUP_ROWS))
@@ -129,5 +130,6 @@ def pack(documents: DataFrame, vocabulary: str, capacity: int = 4096, end_id: in
             yield from group.to_batches()
 
     dealt = cut.withColumn("group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
-    order = [F.col("group"), F.col("length").desc()]
+    # every tie is broken, so that a task that runs again places each piece as before
+    order = [F.col("group"), F.col("length").desc(), F.col("doc_id"), F.col("start"), F.col("ids_crc32")]
     return dealt.repartition("group").sortWithinPartitions(*order).mapInArrow(place, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")

@@ -8,14 +8,16 @@ from __future__ import annotations
 
 import json
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from benchmarq.llm.tables import staged
+from benchmarq.llm.tables import by_key, staged
 
+ORDERED = 1 << 17  # calls and needs of a conversation that a task orders at once
 TYPES = {"string": str, "boolean": bool, "object": dict, "array": list, "null": type(None)}
 
 
@@ -66,10 +68,44 @@ def canonical(value: object) -> str:
     return json.dumps(value, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
 
 
-def levels(calls: DataFrame) -> DataFrame:
+def order_calls(ids: list[str], needs: list[list[str]]) -> list[int | None]:
+    """The level of each call of a conversation; None for those in a circle, or that need an unknown call."""
+    found: list[int | None] = [None if n else 0 for n in needs]
+    missing, users = [len(n) for n in needs], defaultdict(list)
+    for i, wanted in enumerate(needs):
+        for need in wanted:
+            users[need].append(i)
+    ready = [i for i, n in enumerate(needs) if not n]
+    for i in ready:  # grows on the way, by rising level
+        for user in users[ids[i]]:
+            missing[user] -= 1
+            if not missing[user]:
+                found[user] = found[i] + 1
+                ready.append(user)
+    return found
+
+
+def levels(calls: DataFrame, most: int = ORDERED) -> DataFrame:
     """conv_id, call_id and level of every call that can run; those in a circle, or that need an unknown
-    call, have no row. calls: conv_id, call_id, needs (array of call_id). One round for each level."""
+    call, have no row. calls: conv_id, call_id, needs (array of call_id).
+
+    A task orders whole conversations. Those with more than most calls and needs are ordered by joins, level by level."""
     each = staged(calls.select("conv_id", "call_id", F.array_distinct(F.coalesce("needs", F.array().cast("array<string>"))).alias("needs")))
+    sizes = staged(each.groupBy("conv_id").agg((F.sum(F.size("needs") + 1) > most).alias("large")))
+
+    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in by_key(batches, "conv_id"):
+            found = pa.array(order_calls(group.column("call_id").to_pylist(), group.column("needs").to_pylist()), pa.int32())
+            yield from group.select(["conv_id", "call_id"]).append_column("level", found).filter(found.is_valid()).to_batches()
+
+    kinds = ", ".join(f"{k} {each.schema[k].dataType.simpleString()}" for k in ("conv_id", "call_id"))
+    whole = each.join(sizes.where("not large").select("conv_id"), "conv_id").repartition("conv_id").sortWithinPartitions("conv_id")
+    known, large = whole.mapInArrow(order, f"{kinds}, level int"), sizes.where("large").select("conv_id")
+    return known if large.isEmpty() else known.unionByName(_levels_by_joins(each.join(large, "conv_id")))
+
+
+def _levels_by_joins(each: DataFrame) -> DataFrame:
+    """As levels, with one round of joins for each level."""
     edges = each.select("conv_id", "call_id", F.size("needs").alias("all"), F.explode("needs").alias("need"))
     new = each.where(F.size("needs") == 0).select("conv_id", "call_id", F.lit(0).alias("level"))
     known, level = new, 0

@@ -276,3 +276,23 @@ def test_odd_arguments_concern_their_call_alone(spark):
     got = {r.call_id: r for r in toolcalls.link_calls(calls, results, schemas).collect()}
     assert {i: r.problem for i, r in got.items()} == {"a": "arguments: not JSON", "b": "arguments: nested too deeply", "c": "arguments: not JSON", "d": None}
     assert json.loads(got["b"].record)["arguments"] == odd["b"] and got["d"].record == '{"arguments":2.5,"id":"d","name":"f","result":"ok"}'
+
+
+def test_levels_of_long_chains(spark):
+    chain = [("c", f"k{i}", [f"k{i - 1}"] if i else []) for i in range(1000)]
+    # made-up calls: two that wait for both ends of a fork, a circle, an unknown need and a repeated one
+    odd = [("d", "a", None), ("d", "b", ["a", "a"]), ("d", "c", ["a", "b"]), ("d", "x", ["y"]), ("d", "y", ["x"]), ("d", "z", ["gone"]), ("d", "n", [None])]
+    calls = spark.createDataFrame(chain + odd, "conv_id string, call_id string, needs array<string>")
+    expected = {("c", f"k{i}"): i for i in range(1000)} | {("d", "a"): 0, ("d", "b"): 1, ("d", "c"): 2}
+    assert {(r.conv_id, r.call_id): r.level for r in toolcalls.levels(calls).collect()} == expected
+    few = calls.where("conv_id = 'd'")
+    assert sorted(toolcalls.levels(few, most=3).collect()) == sorted(toolcalls.levels(few).collect())
+    assert toolcalls.levels(calls.limit(0)).count() == 0
+
+
+def test_equally_long_pieces_keep_their_sequences(spark):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = [(i, "one two three" if i % 2 else "four five six", i) for i in range(40)]
+    place = lambda held, parts: {(r.doc_id, r.sequence_id, r.offset) for r in packing.pack(spark.createDataFrame(held, "doc_id long, text string, length int").repartition(parts), vocabulary, 16).collect()}
+    assert place(rows, 1) == place(rows[::-1], 5)
+    assert place([], 1) == set()
