@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -42,3 +43,13 @@ def stage_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def written_batches(spark: SparkSession, path: str, schema) -> DataFrame:
+    """What earlier batches wrote below ``path``, each in its own partition; no rows before the first."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
