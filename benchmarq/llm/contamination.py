@@ -65,51 +65,71 @@ def _among(sorted_values: np.ndarray, values: np.ndarray) -> np.ndarray:
     return at[sorted_values[place] == values[at]]
 
 
+def _seeds(hashes: np.ndarray, alike: np.ndarray, bounds: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Sorted n-grams of items with their item and place there, by length: GRAM words of the longer items, in which numbers
+    are alike, and the whole of each shorter item."""
+    found = []
+    for length in range(1, GRAM + 1):
+        starts = windows_inside(bounds, length)
+        owner = np.searchsorted(bounds, starts, "right") - 1
+        if length < GRAM:
+            whole = np.diff(bounds)[owner] == length
+            starts, owner = starts[whole], owner[whole]
+        if len(starts):
+            grams = RollingHash(hashes if length < GRAM else alike).windows(length)[starts]
+            order = np.argsort(grams, kind="stable")
+            found.append((length, grams[order], owner[order], starts[order] - bounds[owner[order]]))
+    return found
+
+
 def _found(documents: DataFrame, items: list[tuple[int, str]], least: int) -> DataFrame:
     spark = documents.sparkSession
     hashes, bounds = _item_words(items, VALUES)
-    starts = windows_inside(bounds, GRAM)
-    grams = RollingHash(_item_words(items, SEED_VALUES)[0]).windows(GRAM)[starts] if len(starts) else np.zeros(0, np.uint64)
-    owner = np.searchsorted(bounds, starts, "right") - 1
-    seeds = np.argsort(grams, kind="stable")
-    held = spark.sparkContext.broadcast((grams[seeds], owner[seeds], starts[seeds] - bounds[owner[seeds]], hashes, bounds, np.array([i for i, _ in items], np.int64)))
+    seeds = _seeds(hashes, _item_words(items, SEED_VALUES)[0], bounds)
+    held = spark.sparkContext.broadcast((seeds, hashes, bounds, np.array([i for i, _ in items], np.int64)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram, item, place, item_words, item_bounds, names = held.value
+        seeds, item_words, item_bounds, names = held.value
         for batch in batches:
             ids, rows = batch.column(0).to_numpy(), []
             for x in texts(batch.column(1)):
                 found = words(x, SEED_VALUES)
-                at = windows_inside(found.bounds, GRAM)
-                here = RollingHash(found.hashes).windows(GRAM)[at]
-                hits = _among(gram, here)
-                if not len(hits):
-                    continue
-                own_words = RollingHash(VALUES[x.data]).of(found.starts, found.ends)
-                low, high = np.searchsorted(gram, here[hits]), np.searchsorted(gram, here[hits], "right")
-                document = np.searchsorted(found.bounds, at[hits], "right") - 1
+                own_words = None
                 tried: dict[tuple[int, int], list[int]] = defaultdict(list)
                 best: dict[tuple[int, int], tuple[int, int, int]] = {}
-                for word, i, a, b in zip(at[hits].tolist(), document.tolist(), low.tolist(), high.tolist()):
-                    for s in range(a, b):
-                        k = int(item[s])
-                        own = item_words[item_bounds[k] : item_bounds[k + 1]]
-                        from_here, room = word - int(place[s]), len(own) // 4 + 1
-                        if any(abs(from_here - t) < room for t in tried[i, k]):
-                            continue
-                        tried[i, k].append(from_here)
-                        first, last = max(int(found.bounds[i]), from_here - 2 * room), min(int(found.bounds[i + 1]), from_here + len(own) + 2 * room)
-                        if 100 * np.isin(own, own_words[first:last]).sum() < least * len(own):
-                            continue  # too few words for the score
-                        score, start, end = align(own, own_words[first:last])
-                        if 100 * score >= least * MATCH * len(own) and score > best.get((i, k), (0,))[0]:
+                for length, gram, item, place in seeds:
+                    if own_words is None and length < GRAM:
+                        own_words = RollingHash(VALUES[x.data]).of(found.starts, found.ends)
+                    at = windows_inside(found.bounds, length)
+                    here = RollingHash(own_words if length < GRAM else found.hashes).windows(length)[at]
+                    hits = _among(gram, here)
+                    if not len(hits):
+                        continue
+                    if own_words is None:
+                        own_words = RollingHash(VALUES[x.data]).of(found.starts, found.ends)
+                    low, high = np.searchsorted(gram, here[hits]), np.searchsorted(gram, here[hits], "right")
+                    document = np.searchsorted(found.bounds, at[hits], "right") - 1
+                    for word, i, a, b in zip(at[hits].tolist(), document.tolist(), low.tolist(), high.tolist()):
+                        for s in range(a, b):
+                            k = int(item[s])
+                            own = item_words[item_bounds[k] : item_bounds[k + 1]]
+                            from_here, room = word - int(place[s]), len(own) // 4 + 1
+                            if any(abs(from_here - t) < room for t in tried[i, k]):
+                                continue
+                            tried[i, k].append(from_here)
+                            first, last = max(int(found.bounds[i]), from_here - 2 * room), min(int(found.bounds[i + 1]), from_here + len(own) + 2 * room)
+                            if 100 * np.isin(own, own_words[first:last]).sum() < least * len(own):
+                                continue  # too few words for the score
+                            score, start, end = align(own, own_words[first:last])
                             offset = first - int(found.bounds[i])
-                            best[i, k] = score, offset + start, offset + end
-                rows += [(ids[x.first + i], names[k], score / (MATCH * int(item_bounds[k + 1] - item_bounds[k])), start, end) for (i, k), (score, start, end) in best.items()]
+                            place_found = score, -offset - start, offset + end
+                            if 100 * score >= least * MATCH * len(own) and place_found > best.get((i, k), (0,)):
+                                best[i, k] = place_found
+                rows += [(ids[x.first + i], names[k], score / (MATCH * int(item_bounds[k + 1] - item_bounds[k])), -start, end) for (i, k), (score, start, end) in best.items()]
             if rows:
                 yield pa.record_batch([pa.array(c) for c in zip(*rows)], names=["doc_id", "item_id", "score", "start", "end"])
 
-    if not len(grams):
+    if not seeds:
         return spark.createDataFrame([], FOUND)
     return documents.mapInArrow(search, FOUND)
 
@@ -121,9 +141,9 @@ def find_test_items(documents: DataFrame, benchmark: DataFrame, least: int = 50)
     """Documents that hold a test item's text or an edited copy: doc_id, item_id, score, start, end.
 
     benchmark has item_id and text. The score is the alignment's share of a full copy's; only those of least %
-    or more are returned, the best place for each document and item. start and end count the document's words.
-    Case and trailing punctuation don't matter. Null or empty texts and items of fewer words than a
-    gram match nothing. Test items go to all tasks in blocks of bounded size, each with a pass of its own.
+    or more are returned, the best place for each document and item, of equally good ones the first. start and end count
+    the document's words. Case and trailing punctuation don't matter. Items of one or two words are found only word for
+    word. Null or empty texts match nothing; repeated rows are each found. Test items go to all tasks in blocks of bounded size, each with a pass of its own.
     """
     documents = only(documents)
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").dropDuplicates()

@@ -123,6 +123,10 @@ def test_contamination(spark, documents):
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, "two words")], "item_id long, text string")
     got = {(r.doc_id, r.item_id): (r.score, r.start, r.end) for r in contamination.find_test_items(documents.unionAll(more), benchmark).collect()}
     assert set(got) == {(50, 1), (51, 1)} and got[50, 1] == (1.0, 2, 20) and got[51, 1][0] > 0.7
+    short = spark.createDataFrame([(1, "one"), (2, "One two."), (3, "two one"), (4, "page 12"), (5, "")], "item_id long, text string")
+    pages = spark.createDataFrame([(60, "see page 13 or page 12, page 12"), (61, "")], "doc_id long, text string")
+    got = {(r.doc_id, r.item_id): (r.score, r.start, r.end) for r in contamination.find_test_items(documents.select("doc_id", "text").unionAll(pages), short).collect()}
+    assert got == {(12, 1): (1.0, 0, 1), (13, 1): (1.0, 0, 1), (12, 2): (1.0, 0, 2), (13, 2): (1.0, 0, 2), (60, 4): (1.0, 4, 6)}
     assert contamination.find_test_items(documents, benchmark.limit(0)).count() == 0
     sums = spark.createDataFrame([(0, "add 12 34 56 and 78 now"), (1, "add 98 76 54 and 32 now"), (2, "add 12 34 56 and 79 now")], "doc_id long, text string")
     got = {r.doc_id: r.score for r in contamination.find_test_items(sums, sums.where("doc_id = 0").withColumnRenamed("doc_id", "item_id")).collect()}
