@@ -2,8 +2,7 @@
 
 Every operator takes DataFrames that hold all parties (and, where the report
 stacks families, a ``family`` column) and returns one long-form DataFrame, so
-one job serves every party and family; pivoting to a wide table is left to the
-presentation layer. Matrices are zero-filled over the standards and months
+one job serves every party and family; ``operators.wide`` turns them into wide tables. Matrices are zero-filled over the standards and months
 present in their window: a grid bounded by the standard list and the months of
 the window.
 """
