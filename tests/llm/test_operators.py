@@ -257,6 +257,20 @@ def test_nearly_equal_lines_match_brute_force(spark):
     assert {r.doc_id for r in lines.repeated_lines(documents).collect()} == wanted and len(wanted) >= 72
 
 
+def test_words_of_all_documents_are_counted(documents):
+    assert lines._word_counts(documents.select("doc_id", "text")).sum() == sum(len(WORD.findall(text or "")) for _, text, *_ in rows())
+
+
+def test_near_lines_are_found_whichever_word_differs(spark):
+    """The changed words flip every bit of the signatures, the sign bits too."""
+    made = []
+    for i in range(600):
+        line = [f"w{i}x{k}" for k in range(10)]  # made-up words
+        made += [(2 * i, " ".join(line)), (2 * i + 1, " ".join([*line[:5], f"y{i}", *line[6:]]))]
+    documents = spark.createDataFrame(made, "doc_id long, text string")
+    assert sorted(r.doc_id for r in lines.repeated_lines(documents).collect()) == list(range(1, 1200, 2))
+
+
 def test_many_near_copies_of_a_line(spark):
     """More lines of one kind than a block screens or compares at once, and a line that only shares a few words."""
     pick = random.Random(8)
