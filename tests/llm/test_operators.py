@@ -5,11 +5,13 @@ import json
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
 
 from benchmarq.llm import contamination, jaccard, lines, packing, passages, quality, repeats, secrets, suffixes, tokencount, toolcalls
+from benchmarq.llm.tables import staged
 
 SCHEMA = "doc_id long, text string, spans string, size int, gram long"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -314,3 +316,15 @@ def test_equally_long_pieces_keep_their_sequences(spark):
     place = lambda held, parts: {(r.doc_id, r.sequence_id, r.offset) for r in packing.pack(spark.createDataFrame(held, "doc_id long, text string, length int").repartition(parts), vocabulary, 16).collect()}
     assert place(rows, 1) == place(rows[::-1], 5)
     assert place([], 1) == set()
+
+
+def test_staged_tables_leave_no_shuffle_files(spark):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    held = lambda: set(re.findall(r"shuffle_\d+", blocks.getAllBlocks().mkString(" ")))
+    before = held()
+    table = staged(spark.range(1000).repartition(3, "id"))
+    for _ in range(50):  # files go in the background
+        if held() <= before:
+            break
+        time.sleep(0.1)
+    assert held() <= before and table.count() == 1000
