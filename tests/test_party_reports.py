@@ -59,3 +59,14 @@ def test_rerun_replaces_reported_parties_alone(spark, sf001, run):
     assert all(r.rows == rows.get((r.party_id, r.family, r.dataset), 0) for r in again) and len(again) == 2 * 3 * 8
     held = spark.read.parquet(f"{out}/chart").where("period is not null").groupBy("party_id", "family").count().collect()
     assert {(r[0], r[1], "chart"): r[2] for r in held} == {k: n for k, n in rows.items() if k[2] == "chart" and n}
+
+
+def test_each_party_has_one_file(spark, tmp_path):
+    rows = spark.range(0, 80_000, 1, 8).selectExpr("'P' || id % 40 AS party_id", "id", "rand(1) AS value")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4KB")
+    try:
+        held = reports.write_by_party(rows, rows.select("party_id").distinct(), f"{tmp_path}/panel", "id")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    # at most one more file for each of the 16 tasks
+    assert 40 <= len(list((tmp_path / "panel").rglob("*.parquet"))) <= 56 and held.count() == 80_000
